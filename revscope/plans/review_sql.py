@@ -52,12 +52,20 @@ REPEATED_REVIEW_IDS_SQL = """
 
 DEDUPLICATED_REVIEWS_SQL = "SELECT DISTINCT * FROM reviews"
 
+# Newest delivery per review id; rows tied on received time and file fall back to the other columns, as the job does.
 LATEST_REVIEW_VERSIONS_SQL = """
     SELECT review_id, marketplace, customer_id, product_id, product_parent, product_title, product_category,
            star_rating, helpful_votes, total_votes, vine, verified_purchase, review_headline, review_body,
            review_date, file_name, ingested_at
     FROM reviews WHERE review_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC, file_name DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY review_id
+        ORDER BY ingested_at DESC, file_name DESC,
+                 marketplace DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST,
+                 product_parent DESC NULLS LAST, product_title DESC NULLS LAST, product_category DESC NULLS LAST,
+                 star_rating DESC NULLS LAST, helpful_votes DESC NULLS LAST, total_votes DESC NULLS LAST,
+                 vine DESC NULLS LAST, verified_purchase DESC NULLS LAST, review_headline DESC NULLS LAST,
+                 review_body DESC NULLS LAST, review_date DESC NULLS LAST) = 1
 """
 
 CATEGORY_RATING_PROFILE_SQL = """
