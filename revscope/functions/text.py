@@ -27,8 +27,11 @@ SPLIT_PATTERN = r"""[ \t\n,;:@#$%&?!*()\[\]{}<>"“”‘’«»]+|--|\.{2,}"""
 # Leading apostrophes, or a trailing contraction suffix with any trailing periods and apostrophes.
 TRIM_PATTERN = r"^'+|(n't|'s|'m|'d|'ll|'re|'ve)?[.']*$"
 
-# A token is one or more Unicode letters and nothing else.
-WORD_PATTERN = r"^\p{L}+$"
+# The same trimming applied to every space-separated piece of a whole text at once.
+_PIECE_TRIM_PATTERN = r"(?<=^| )'+|(n't|'s|'m|'d|'ll|'re|'ve)?[.']*(?= |\z)"
+
+# A whole space-separated piece made of one or more Unicode letters and nothing else.
+_LETTER_PIECE_PATTERN = r"(?<=^| )\p{L}+(?= |\z)"
 
 
 def fold_case(text: Column) -> Column:
@@ -37,7 +40,12 @@ def fold_case(text: Column) -> Column:
 
 
 def tokenize(text: Column) -> Column:
-    """The word tokens of ``text`` in order, repeats kept; null or empty text gives ``[]``."""
-    pieces = F.split(fold_case(F.coalesce(text, F.lit(""))), SPLIT_PATTERN)
-    trimmed = F.transform(pieces, lambda p: F.regexp_replace(p, TRIM_PATTERN, ""))
-    return F.filter(trimmed, lambda t: t.rlike(WORD_PATTERN))
+    """The word tokens of ``text`` in order, repeats kept; null or empty text gives ``[]``.
+
+    Runs as three passes of compiled regular expressions over the whole text
+    (separators to single spaces, trimming of every piece, extraction of the
+    all-letter pieces), with no per-token lambda.
+    """
+    spaced = F.regexp_replace(fold_case(F.coalesce(text, F.lit(""))), SPLIT_PATTERN, " ")
+    trimmed = F.regexp_replace(spaced, _PIECE_TRIM_PATTERN, "")
+    return F.regexp_extract_all(trimmed, F.lit(_LETTER_PIECE_PATTERN), 0)

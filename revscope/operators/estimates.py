@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from revscope.functions.text import tokenize
 from revscope.operators import ranking
 from revscope.operators.keywords import MIN_TERM_LENGTH, broadcast_if_small
+from revscope.session import spread_for_cpu
 from revscope.sources.schema import PRODUCT_KEY, WINNER_COLUMNS
 
 # Relative standard deviation of the distinct-count sketch.
@@ -65,7 +66,7 @@ def term_rows(docs: DataFrame, lexicon: DataFrame, stop_words: DataFrame, body:
     """One row per analysis-term occurrence of the bodies (no document grouping, no shuffle)."""
     lemmas = broadcast_if_small(lexicon.groupBy("form").agg(F.min("lemma").alias("lemma")).withColumnRenamed("form", "token"))
     stops = broadcast_if_small(stop_words.select(F.col("word").alias("term")).distinct())
-    tokens = docs.select(F.explode(tokenize(F.col(body))).alias("token"))
+    tokens = spread_for_cpu(docs).select(F.explode(tokenize(F.col(body))).alias("token"))
     terms = tokens.join(lemmas, "token", "left").select(F.coalesce("lemma", "token").alias("term"))
     return terms.join(stops, "term", "left_anti").where(F.length("term") >= MIN_TERM_LENGTH)
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.text import tokenize
 from revscope.operators.numbering import number_within
-from revscope.session import materialize
+from revscope.session import materialize, spread_for_cpu
 
 # Vocabulary thresholds: a term needs this many occurrences and this many documents (both inclusive).
 DEFAULT_MIN_COUNT = 500
@@ -69,7 +69,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = RESOURCE_BROADCAST_ROWS) -
 
 def document_tokens(docs: DataFrame, key: Sequence[str], body: str = "review_body", carry: Sequence[str] = ()) -> DataFrame:
     """One row per document with its word tokens in order (a narrow step, no shuffle)."""
-    return docs.select(*key, *carry, tokenize(F.col(body)).alias("tokens"))
+    return spread_for_cpu(docs).select(*key, *carry, tokenize(F.col(body)).alias("tokens"))
 
 
 def document_terms(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.text import tokenize
 from revscope.operators.quality import latest_versions
+from revscope.session import spread_for_cpu
 
 # Width of the hashed term-frequency vector.
 HASHED_FEATURES = 1 << 16
@@ -77,7 +78,7 @@ def predict_ratings(model: PipelineModel, reviews: DataFrame) -> DataFrame:
 
 def rating_predictions(reviews: DataFrame, split_date: str = DEFAULT_SPLIT_DATE) -> DataFrame:
     """Train on reviews written before ``split_date`` and predict one rating per review id written since."""
-    labelled = labelled_reviews(reviews)
+    labelled = labelled_reviews(spread_for_cpu(reviews))
     training = labelled.where(F.col("review_date") < F.lit(split_date).cast("date"))
     test = labelled.where(F.col("review_date") >= F.lit(split_date).cast("date"))
     model = fit_rating_model(training)
