@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import benchmark_leaks, repeated_passages
+from revscope.llm import benchmark_leaks, near_duplicates, repeated_passages
 from revscope.sources.tables import read_table
 
 
@@ -32,3 +32,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that repeat a passage of 13 words or more of an earlier document, and a digest of the rest."""
     kept = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document is in, by sets of four-word shingles, and the one that stays."""
+    found = near_duplicates.near_duplicate_components(read_table(spark, data_dir, "documents"), shingle_words=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
