@@ -6,12 +6,25 @@ or ``embeddings`` table and return one compact row per document, page or hit.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import benchmark_leaks, near_duplicates, repeated_passages
+from revscope.llm import benchmark_leaks, bpe, near_duplicates, repeated_passages
+from revscope.llm.token_files import TokenFiles
+from revscope.session import run_folder
 from revscope.sources.tables import read_table
 
+VOCABULARY = "word_bpe_49k.json"
+END_ID = 2
+
+
+def read_vocabulary(folder: str | None = None) -> str:
+    """The vocabulary file of the token jobs, from ``folder`` or else the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
+        return file.read()
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of ten words or more from ``benchmark``, and of which items."""
@@ -38,3 +51,23 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document is in, by sets of four-word shingles, and the one that stays."""
     found = near_duplicates.near_duplicate_components(read_table(spark, data_dir, "documents"), shingle_words=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files, then look each document up and read it back."""
+    docs = read_table(spark, data_dir, "documents")
+    files = TokenFiles.write(docs, run_folder(spark, "token-files"), read_vocabulary(), END_ID)
+    return files.read(docs.select("doc_id").distinct()).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and a digest of the text they decode to."""
+    vocabulary = read_vocabulary()
+    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    decoded = bpe.decode_ids(encoded.select("doc.doc_id", "ids"), vocabulary)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
