@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import benchmark_leaks, bpe, near_duplicates, repeated_passages
+from revscope.llm import benchmark_leaks, bpe, near_duplicates, quality_ranking, repeated_passages, secrets
 from revscope.llm.token_files import TokenFiles
 from revscope.session import run_folder
 from revscope.sources.tables import read_table
@@ -71,3 +71,27 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: how many of each pattern, a digest of the pattern matches, and all places found."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secrets.find_secrets(docs, secrets.train_on_documents(docs))
+    by_pattern = F.filter("secrets", lambda s: s.kind != secrets.LEARNT)
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return found.select(
+        "doc.doc_id",
+        *[count(kind) for kind, *_ in secrets.PATTERNS],
+        F.sha2(places(by_pattern), 256).alias("base_sha256"),
+        places("secrets").alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, learnt without the labels of the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality_ranking.train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = quality_ranking.score_quality(docs, model).select("doc.doc_id", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
