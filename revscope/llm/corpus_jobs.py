@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import benchmark_leaks, bpe, near_duplicates, quality_ranking, repeated_passages, secrets
+from revscope.llm import benchmark_leaks, bpe, near_duplicates, quality_ranking, repeated_passages, secrets, vector_search
 from revscope.llm.token_files import TokenFiles
 from revscope.session import run_folder
 from revscope.sources.tables import read_table
@@ -95,3 +95,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_ranking.train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = quality_ranking.score_quality(docs, model).select("doc.doc_id", "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), neighbours=20)
