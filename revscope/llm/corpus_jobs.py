@@ -11,13 +11,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import benchmark_leaks, bpe, near_duplicates, quality_ranking, repeated_passages, secrets, vector_search
+from revscope.llm import benchmark_leaks, bpe, licence_scan, near_duplicates, quality_ranking, repeated_passages, secrets, url_filter, vector_search
 from revscope.llm.token_files import TokenFiles
+from revscope.llm.url_filter import Rule
 from revscope.session import run_folder
 from revscope.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+# Path rules for pages; the longest that fits decides.
+URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
+# Sites of advertising, gambling and the like, whose pages are not wanted in a corpus.
+BLOCKED_DOMAINS = [
+    f"{site}.example.{end}"
+    for site in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+    for end in ("com", "net", "org")
+]
 
 
 def read_vocabulary(folder: str | None = None) -> str:
@@ -101,3 +110,15 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), neighbours=20)
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path and verdict of each page, by ``URL_RULES`` and then by ``BLOCKED_DOMAINS``."""
+    blocked = spark.range(1).select(F.explode(F.array(*map(F.lit, BLOCKED_DOMAINS))).alias("domain"))
+    return url_filter.judge_pages(read_table(spark, data_dir, "pages"), blocked, URL_RULES)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document is under or holds the text of, comma-joined."""
+    found = licence_scan.scan_licences(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.array_join("licences", ",").alias("licences"), F.size("licences").alias("n_licences"))
