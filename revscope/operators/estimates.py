@@ -5,13 +5,10 @@
   partitioning.
 * Length quantiles use Spark's mergeable quantile summaries
   (``percentile_approx``), which return values that occur in the data.
-* Heavy-hitter terms use Misra-Gries summaries: each partition keeps at most
-  ``k`` counters, the summaries are added up and pruned again. Every count is
-  an underestimate by at most ``T / (k + 1)`` for ``T`` occurrences in all,
-  and no term is ever counted exactly unless it is frequent.
-* Winner stability uses the Poisson bootstrap: every review is drawn
-  ``Poisson(1)`` times in each round, independently per row, so rounds need no
-  global sampling step and all rounds are aggregated in one pass.
+* Heavy-hitter terms use Spark's frequent-item sketch (``approx_top_k``), which
+  keeps a fixed number of counters per task and merges them.
+* Winner stability uses the Poisson bootstrap on counts per product and star
+  rating, so its cost follows the number of products, not reviews times rounds.
 """
 
 from __future__ import annotations
@@ -19,14 +16,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.text import tokenize
 from revscope.operators import ranking
-from revscope.operators.keywords import MIN_TERM_LENGTH, broadcast_if_small
-from revscope.session import spread_for_cpu
+from revscope.operators.keywords import MIN_TERM_LENGTH
+from revscope.session import materialize
 from revscope.sources.schema import PRODUCT_KEY, WINNER_COLUMNS
 
 # Relative standard deviation of the distinct-count sketch.
@@ -35,10 +33,10 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 # Quantiles of the body-length report.
 LENGTH_QUANTILES = [0.5, 0.9, 0.99]
-# Counters per Misra-Gries summary: error at most T / (k + 1).
-HEAVY_HITTER_COUNTERS = 4_000
+# Counters of the frequent-item sketch.
+HEAVY_HITTER_COUNTERS = 16_384
 # Terms reported by the heavy-hitter job: estimated count at least this share of all occurrences.
-HEAVY_HITTER_REPORT_SHARE = 0.0005
+HEAVY_HITTER_SHARE = 0.001
 
 
 def distinct_reviewers(reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -62,79 +60,55 @@ def body_length_quantiles(reviews: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-def term_rows(docs: DataFrame, lexicon: DataFrame, stop_words: DataFrame, body: str = "review_body") -> DataFrame:
-    """One row per analysis-term occurrence of the bodies (no document grouping, no shuffle)."""
-    lemmas = broadcast_if_small(lexicon.groupBy("form").agg(F.min("lemma").alias("lemma")).withColumnRenamed("form", "token"))
-    stops = broadcast_if_small(stop_words.select(F.col("word").alias("term")).distinct())
-    tokens = spread_for_cpu(docs).select(F.explode(tokenize(F.col(body))).alias("token"))
+def term_rows(docs: DataFrame, lexicon: DataFrame, stop_words: DataFrame, body: str = "review_body", key: str = "review_id") -> DataFrame:
+    """One row per analysis-term occurrence of the bodies, which are dealt out by ``key`` to spread the work."""
+    lemmas = lexicon.groupBy(F.col("form").alias("token")).agg(F.min("lemma").alias("lemma"))
+    stops = stop_words.select(F.col("word").alias("term")).distinct()
+    tokens = docs.select(key, body).repartition(key).select(F.explode(tokenize(F.col(body))).alias("token"))
     terms = tokens.join(lemmas, "token", "left").select(F.coalesce("lemma", "token").alias("term"))
     return terms.join(stops, "term", "left_anti").where(F.length("term") >= MIN_TERM_LENGTH)
 
 
-def _summaries(k: int):
-    """The per-partition Misra-Gries step, self-contained so that Python workers need nothing but pandas."""
-
-    def prune(counts: pd.Series) -> pd.Series:
-        # Subtract the (k+1)-th largest count and keep what stays positive.
-        if len(counts) <= k:
-            return counts
-        threshold = counts.nlargest(k + 1).iloc[-1]
-        return counts[counts > threshold] - threshold
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counts = counts.add(pdf["term"].value_counts(), fill_value=0)
-            if len(counts) > 4 * k:
-                counts = prune(counts)
-        counts = prune(counts)
-        summary = pd.DataFrame({"term": counts.index.astype(str), "count": counts.to_numpy().astype("int64")})
-        # The partition's number of occurrences rides along as a row without a term.
-        yield pd.concat([summary, pd.DataFrame({"term": [None], "count": [total]})], ignore_index=True)
+def heavy_hitters(terms: DataFrame, tracked: int = HEAVY_HITTER_COUNTERS, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    """Terms whose estimated count reaches ``share`` of all occurrences, with the estimate.
 
-    return summarize
+    One mergeable sketch of ``tracked`` counters per task. An estimate is never below the true
+    count and above it by at most ``3.5 / tracked`` of all occurrences.
+    """
+    reported = math.ceil(1 / (share - 3.5 / tracked))
+    top = F.expr(f"approx_top_k(term, {reported}, {tracked})")
+    sketch = terms.agg(F.count("*").alias("total"), top.alias("top"))
+    found = sketch.select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.col("total") * share).select(F.col("item").alias("term"), F.col("count").alias("est_count"))
 
 
-def heavy_hitters(terms: DataFrame, k: int = HEAVY_HITTER_COUNTERS, share: float = HEAVY_HITTER_REPORT_SHARE) -> DataFrame:
-    """Terms whose estimated count reaches ``share`` of all occurrences, with the estimate.
+def bootstrap_draws(counts: DataFrame, rounds: int, seed: int) -> DataFrame:
+    """How often each rating of each product is drawn in each round: ``Poisson(count)``.
 
-    Per-partition Misra-Gries summaries (at most ``k`` counters each, built in
-    Arrow batches) are added per term and pruned once more at the ``k + 1``-th
-    largest sum. Estimates never exceed the true count and fall short of it by
-    at most ``T / (k + 1)``.
+    That is the sum of one ``Poisson(1)`` draw per review, so no review is copied. The draws are
+    saved, so that a repeated task cannot change them halfway.
     """
-    summaries = terms.mapInPandas(_summaries(k), "term string, count long")
-    total = summaries.where(F.col("term").isNull()).select(F.sum("count")).scalar()
-    merged = summaries.where(F.col("term").isNotNull()).groupBy("term").agg(F.sum("count").alias("count"))
-    top = merged.orderBy(F.col("count").desc()).limit(k + 1)
-    threshold = top.select(F.when(F.count("*") > k, F.min("count")).otherwise(F.lit(0))).scalar()
-    estimated = merged.select("term", (F.col("count") - threshold).alias("est_count"))
-    return estimated.where((F.col("est_count") > 0) & (F.col("est_count") >= total * share))
+    key = [*PRODUCT_KEY, "star_rating"]
 
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rng = np.random.default_rng([seed, *pd.util.hash_pandas_object(batch[key].iloc[:1], index=False)])
+            yield batch[key].assign(draws=list(rng.poisson(batch["n"].to_numpy()[:, None], (len(batch), rounds))))
 
-def poisson_one(u: Column, terms: int = 16) -> Column:
-    """A Poisson(1) draw from a uniform ``u`` by inverting the cumulative distribution."""
-    draw = F.lit(0)
-    cumulative = 0.0
-    for j in range(terms):
-        cumulative += math.exp(-1.0) / math.factorial(j)
-        draw = draw + F.when(u > F.lit(cumulative), 1).otherwise(0)
-    return draw
+    types = {f.name: f.dataType.simpleString() for f in counts.schema.fields}
+    schema = ", ".join(f"{c} {types[c]}" for c in key) + ", draws array<bigint>"
+    return materialize(counts.mapInPandas(draw, schema))
 
 
 def winner_stability(reviews: DataFrame, rounds: int = 20, seed: int = 7, strength: int = ranking.DEFAULT_PRIOR_STRENGTH) -> DataFrame:
     """Per category: the global-prior winner and the share of bootstrap rounds in which it still wins.
 
-    Each round reweights every complete review by an independent Poisson(1)
-    count; product statistics, the prior and the winners are then computed per
-    round exactly as in the full ranking. All rounds share one aggregation.
+    Each round draws every complete review a ``Poisson(1)`` number of times; product statistics,
+    the prior and the winners are then computed per round exactly as in the full ranking.
     """
-    rows = ranking.drop_incomplete(reviews).select(*PRODUCT_KEY, "star_rating")
-    replicated = rows.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(rounds))))
-    weighted = replicated.withColumn("w", poisson_one(F.rand(seed))).where(F.col("w") > 0)
-    stats = weighted.groupBy("round", *PRODUCT_KEY).agg(
+    counts = ranking.drop_incomplete(reviews).groupBy(*PRODUCT_KEY, "star_rating").agg(F.count("*").alias("n"))
+    draws = bootstrap_draws(counts, rounds, seed).select(*PRODUCT_KEY, "star_rating", F.posexplode("draws").alias("round", "w"))
+    stats = draws.where(F.col("w") > 0).groupBy("round", *PRODUCT_KEY).agg(
         F.sum("w").cast("long").alias("n_ratings"),
         F.sum(F.col("w") * F.col("star_rating")).cast("long").alias("rating_sum"),
     ).withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))

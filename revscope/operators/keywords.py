@@ -13,16 +13,16 @@ and a rating). All corpora are computed in one plan: counts, vocabularies,
 document frequencies and rankings are simply grouped by the corpus columns as
 well. ``corpus`` columns must be part of ``key``.
 
-Plan shape. Tokens are exploded once and regrouped into one row of terms per
-document; that regrouping is the one shuffle of the text itself. The
-per-document table is then hash-partitioned by the document key, so counting
-terms within a document and ranking a document's terms need no further
-shuffle. Only per-term statistics (term counts, document frequencies and
+Plan shape. Whole documents are hash-partitioned by their key before they are
+tokenized; that is the one shuffle of the text itself. Regrouping tokens into
+one row of terms per document, counting terms within a document and ranking a
+document's terms need no further shuffle, so token rows never move between
+machines. Only per-term statistics (term counts, document frequencies and
 votes) shuffle, and Spark combines them map-side first, so a term that occurs
-in nearly every review costs no more than a rare one. The lemma and stop-word
-tables are broadcast after their size is checked; the vocabulary is joined
-without a hint, so adaptive execution broadcasts it when its measured size
-allows and shuffle-joins it otherwise.
+in nearly every review costs no more than a rare one. The lemma, stop-word and
+vocabulary tables are joined without a hint: Spark broadcasts them when their
+size in bytes allows and shuffle-joins them otherwise. Document frequencies come
+from the vocabulary, so the encoded corpus is unpacked once for the votes.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.text import tokenize
 from revscope.operators.numbering import number_within
-from revscope.session import materialize, spread_for_cpu
+from revscope.session import materialize
 
 # Vocabulary thresholds: a term needs this many occurrences and this many documents (both inclusive).
 DEFAULT_MIN_COUNT = 500
@@ -48,8 +48,6 @@ DEFAULT_TOP_KEYWORDS = 500
 MIN_TERM_LENGTH = 3
 # Scores are compared at this many decimals, so rounding noise cannot reorder equal scores.
 SCORE_DECIMALS = 9
-# Largest lemma or stop-word table that is broadcast to every task.
-RESOURCE_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -62,14 +60,13 @@ class KeywordSettings:
     top_keywords: int = DEFAULT_TOP_KEYWORDS
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = RESOURCE_BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast after checking that it is small; otherwise leave the join to the planner."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def document_tokens(docs: DataFrame, key: Sequence[str], body: str = "review_body", carry: Sequence[str] = ()) -> DataFrame:
-    """One row per document with its word tokens in order (a narrow step, no shuffle)."""
-    return spread_for_cpu(docs).select(*key, *carry, tokenize(F.col(body)).alias("tokens"))
+    """One row per document with its word tokens in order.
+
+    Documents are dealt out by their key first. That spreads the work evenly however the input is
+    split, and later steps that group by document need no further shuffle.
+    """
+    return docs.select(*key, *carry, body).repartition(*key).select(*key, *carry, tokenize(F.col(body)).alias("tokens"))
 
 
 def document_terms(
@@ -87,14 +84,14 @@ def document_terms(
     terms shorter than three characters. Documents without any term keep a
     row with an empty array.
     """
-    lemmas = broadcast_if_small(lexicon.groupBy("form").agg(F.min("lemma").alias("lemma")).withColumnRenamed("form", "token"))
-    stops = broadcast_if_small(stop_words.select(F.col("word").alias("term")).distinct().withColumn("_stop", F.lit(True)))
+    lemmas = lexicon.groupBy(F.col("form").alias("token")).agg(F.min("lemma").alias("lemma"))
+    stops = stop_words.select(F.col("word").alias("term")).distinct().withColumn("_stop", F.lit(True))
     tokens = document_tokens(docs, key, body, carry)
     rows = tokens.select(*key, *carry, F.posexplode_outer("tokens").alias("pos", "token"))
     rows = rows.join(lemmas, "token", "left").withColumn("term", F.coalesce(F.col("lemma"), F.col("token")))
     rows = rows.join(stops, "term", "left")
     keep = F.col("term").isNotNull() & F.col("_stop").isNull() & (F.length("term") >= MIN_TERM_LENGTH)
-    # Dropped tokens are discarded before the shuffle, except one row per document so that none vanishes.
+    # Dropped tokens are discarded before the grouping, except one row per document so that none vanishes.
     rows = rows.where(keep | F.col("pos").isNull() | (F.col("pos") == 0))
     grouped = rows.groupBy(*key).agg(
         *[F.first(c).alias(c) for c in carry],
@@ -192,10 +189,9 @@ def id_occurrences(encoded: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def inverse_document_frequency(occurrences: DataFrame, n_docs: DataFrame | Column, corpus: Sequence[str] = ()) -> DataFrame:
-    """Per corpus and id: ``df`` (documents containing it) and unsmoothed ``idf = ln(N / df)``."""
-    df = occurrences.groupBy(*corpus, "term_id").agg(F.count("*").alias("df"))
-    df = with_document_count(df, n_docs, corpus)
+def inverse_document_frequency(vocabulary: DataFrame, n_docs: DataFrame | Column, corpus: Sequence[str] = ()) -> DataFrame:
+    """Per vocabulary term: ``df`` (documents containing it, as counted for the vocabulary) and unsmoothed ``idf = ln(N / df)``."""
+    df = with_document_count(vocabulary.select(*corpus, "term_id", "term", F.col("doc_count").alias("df")), n_docs, corpus)
     return df.withColumn("idf", F.ln(F.col("n_docs") / F.col("df")))
 
 
@@ -252,7 +248,7 @@ class KeywordRun:
         return id_occurrences(self.encoded, self.key)
 
     def idf(self) -> DataFrame:
-        return inverse_document_frequency(self.occurrences(), self.n_docs, self.corpus)
+        return inverse_document_frequency(self.vocabulary, self.n_docs, self.corpus)
 
     def scores(self) -> DataFrame:
         return tf_idf(self.occurrences(), self.idf(), self.corpus)
@@ -278,10 +274,9 @@ def votes_from_encoded(
     corpus: Sequence[str] = (),
     terms_per_doc: int = DEFAULT_TERMS_PER_DOC,
 ) -> tuple[DataFrame, DataFrame]:
-    """IDF and votes from an encoded corpus alone, as when resuming from saved stages."""
-    occurrences = id_occurrences(encoded, key)
-    idf = inverse_document_frequency(occurrences, n_docs, corpus)
-    top = top_terms(tf_idf(occurrences, idf, corpus), key, terms_per_doc)
+    """IDF and votes from an encoded corpus and its vocabulary, as when resuming from saved stages."""
+    idf = inverse_document_frequency(vocabulary, n_docs, corpus)
+    top = top_terms(tf_idf(id_occurrences(encoded, key), idf, corpus), key, terms_per_doc)
     return idf, keyword_votes(top, vocabulary, corpus)
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from revscope.functions.text import tokenize
 from revscope.operators.quality import latest_versions
-from revscope.session import spread_for_cpu
 
 # Width of the hashed term-frequency vector.
 HASHED_FEATURES = 1 << 16
@@ -70,15 +69,18 @@ def median_rating(probability) -> F.Column:
 
 
 def predict_ratings(model: PipelineModel, reviews: DataFrame) -> DataFrame:
-    """Predicted star rating (1 to 5) of every review id: the newest delivery of each id is scored."""
-    newest = latest_versions(reviews)
+    """Predicted star rating (1 to 5) of every review id: the newest delivery of each id is scored.
+
+    The ratings themselves are dropped first, so that they cannot decide which of two deliveries counts.
+    """
+    newest = latest_versions(reviews.drop("star_rating"))
     scored = model.transform(text_features(newest))
     return scored.select("review_id", median_rating(F.col("probability")).alias("predicted_rating"))
 
 
 def rating_predictions(reviews: DataFrame, split_date: str = DEFAULT_SPLIT_DATE) -> DataFrame:
     """Train on reviews written before ``split_date`` and predict one rating per review id written since."""
-    labelled = labelled_reviews(spread_for_cpu(reviews))
+    labelled = labelled_reviews(reviews).repartition("review_id")
     training = labelled.where(F.col("review_date") < F.lit(split_date).cast("date"))
     test = labelled.where(F.col("review_date") >= F.lit(split_date).cast("date"))
     model = fit_rating_model(training)

@@ -20,7 +20,7 @@ def approx_body_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heavy-hitter terms of all review bodies with estimated counts (Misra-Gries summaries)."""
+    """Heavy-hitter terms of all review bodies with estimated counts (a frequent-item sketch)."""
     lexicon, stops = language_tables(spark, data_dir)
     return estimates.heavy_hitters(estimates.term_rows(read_table(spark, data_dir, "reviews"), lexicon, stops))
 

@@ -21,7 +21,7 @@ from revscope.functions.labels import ALL_LABEL, corpus_label
 from revscope.operators import keywords as kw
 from revscope.operators.ranking import drop_incomplete, top_products
 from revscope.session import materialize, run_folder
-from revscope.sources.review_files import parse_raw_lines
+from revscope.sources.review_files import parse_raw_lines, scan_review_lines
 from revscope.sources.schema import PRODUCT_KEY
 from revscope.sources.tables import read_table, save_table, write_mode
 
@@ -93,8 +93,7 @@ def encode_corpus(spark: SparkSession, data_dir: str, output: str | None = None,
 def inverse_document_frequency(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """``ln(N / df)`` of each vocabulary term over all review lines, saved as a stage table."""
     run = line_keywords(spark, data_dir)
-    idf = run.idf().join(run.vocabulary.select("term_id", "term"), "term_id")
-    idf = idf.select("term_id", "term", "df", "n_docs", "idf")
+    idf = run.idf().select("term_id", "term", "df", "n_docs", "idf")
     return save_table(idf, output or f"{run_folder(spark, 'inverse_document_frequency')}/idf", overwrite)
 
 
@@ -124,23 +123,28 @@ def word_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_keywords(spark, data_dir).weights()
 
 
-def stage_folder(root: str, label: str, rating: int | None) -> str:
-    return f"{root.rstrip('/')}/{label}/{ALL_RATINGS if rating is None else rating}"
+def stage_folder(root: str, label: str | None, rating: int | None) -> str:
+    return f"{root.rstrip('/')}/{label or ALL_LABEL}/{ALL_RATINGS if rating is None else rating}"
+
+
+def chosen_documents(docs: DataFrame, label: str | None, rating: int | None) -> DataFrame:
+    """The documents of one corpus: those of files with this label, with this rating; None takes all."""
+    if label is not None:
+        docs = docs.where(corpus_label("file_name") == label)
+    if rating is not None and rating != ALL_RATINGS:
+        docs = docs.where(F.col("star_rating") == rating)
+    return docs
 
 
 def save_first_stages(
-    spark: SparkSession,
-    data_dir: str,
+    docs: DataFrame,
+    lexicon: DataFrame,
+    stops: DataFrame,
     stage_dir: str,
-    rating: int | None,
     settings: kw.KeywordSettings,
     overwrite: bool,
 ) -> None:
     """Tokenize once, then save the vocabulary and the encoded corpus of one corpus."""
-    docs = line_documents(spark, data_dir)
-    if rating is not None and rating != ALL_RATINGS:
-        docs = docs.where(F.col("star_rating") == rating)
-    lexicon, stops = language_tables(spark, data_dir)
     run = kw.plan_keywords(docs, LINE_KEY, lexicon, stops, settings, carry=["review_id"])
     vocabulary = save_table(run.vocabulary, f"{stage_dir}/vocabulary", overwrite)
     encoded = kw.encode_documents(run.terms, vocabulary, LINE_KEY, carry=["review_id"])
@@ -164,11 +168,7 @@ def resume_from_stages(
     encoded = encoded.select(*LINE_KEY, kw.parse_ids(F.col("encoded_text")).alias("term_ids"))
     n_docs = encoded.select(F.count("*")).scalar()
     idf, votes = kw.votes_from_encoded(encoded, vocabulary, n_docs, LINE_KEY, terms_per_doc=settings.terms_per_doc)
-    save_table(
-        idf.join(vocabulary.select("term_id", "term"), "term_id").select("term_id", "term", "df", "n_docs", "idf"),
-        f"{stage_dir}/idf",
-        overwrite,
-    )
+    save_table(idf.select("term_id", "term", "df", "n_docs", "idf"), f"{stage_dir}/idf", overwrite)
     votes = save_table(votes.orderBy(F.col("votes").desc(), F.col("term").asc()), f"{stage_dir}/votes", overwrite)
     weights = kw.cloud_weights(kw.top_keywords(votes, settings.top_keywords))
     save_table(weights, f"{stage_dir}/weights", overwrite)
@@ -180,17 +180,41 @@ def review_keywords(
     data_dir: str,
     output: str | None = None,
     overwrite: bool = False,
-    label: str = ALL_LABEL,
+    label: str | None = None,
     rating: int | None = None,
     settings: kw.KeywordSettings = kw.KeywordSettings(),
 ) -> DataFrame:
     """The whole keyword job from raw lines to word-cloud weights, saving every stage.
 
+    ``label`` chooses the files of one category, ``rating`` one star rating; without them all count.
     Stages go to ``<output>/<label>/<rating>/`` (rating ``-1`` for all ratings):
     ``vocabulary``, ``encoded``, ``idf``, ``votes`` and ``weights``.
     """
     stage_dir = stage_folder(output or run_folder(spark, "review_keywords"), label, rating)
-    save_first_stages(spark, data_dir, stage_dir, rating, settings, overwrite)
+    docs = chosen_documents(line_documents(spark, data_dir), label, rating)
+    save_first_stages(docs, *language_tables(spark, data_dir), stage_dir, settings, overwrite)
+    resume_from_stages(spark, stage_dir, settings, overwrite)
+    return spark.read.parquet(f"{stage_dir}/weights")
+
+
+def keywords_for_chosen_files(
+    spark: SparkSession,
+    path: str,
+    lexicon: DataFrame,
+    stop_words: DataFrame,
+    label: str | None = None,
+    rating: int | None = None,
+    output: str | None = None,
+    overwrite: bool = False,
+    settings: kw.KeywordSettings = kw.KeywordSettings(),
+) -> DataFrame:
+    """The keyword job on export files in a folder: word-cloud weights of one category's files and one star rating.
+
+    Only files whose name carries the label are opened. Stages are saved as by :func:`review_keywords`.
+    """
+    lines = scan_review_lines(spark, path, f"*_us_{label}_v1_*" if label else None)
+    stage_dir = stage_folder(output or run_folder(spark, "keywords_for_chosen_files"), label, rating)
+    save_first_stages(chosen_documents(parse_raw_lines(lines), label, rating), lexicon, stop_words, stage_dir, settings, overwrite)
     resume_from_stages(spark, stage_dir, settings, overwrite)
     return spark.read.parquet(f"{stage_dir}/weights")
 
@@ -203,8 +227,8 @@ def keywords_from_saved_stages(
     settings: kw.KeywordSettings = kw.KeywordSettings(),
 ) -> DataFrame:
     """Stop a keyword run after its first two stages, then finish it from the saved stages only."""
-    stage_dir = stage_folder(output or run_folder(spark, "keywords_from_saved_stages"), ALL_LABEL, None)
-    save_first_stages(spark, data_dir, stage_dir, None, settings, overwrite)
+    stage_dir = stage_folder(output or run_folder(spark, "keywords_from_saved_stages"), None, None)
+    save_first_stages(line_documents(spark, data_dir), *language_tables(spark, data_dir), stage_dir, settings, overwrite)
     return resume_from_stages(spark, stage_dir, settings, overwrite).select("term_id", "term", "votes")
 
 
@@ -241,7 +265,24 @@ def keywords_by_category_rating(
     weights = run.weights().select(*corpus, "term", "votes", "weight")
     path = output or f"{run_folder(spark, 'keywords_by_category_rating')}/weights"
     weights.write.mode(write_mode(overwrite)).partitionBy(*corpus).parquet(path)
-    return spark.read.parquet(path).select(*corpus, "term", "votes", "weight")
+    # With the schema given, a result without rows reads back as well.
+    return spark.read.schema(weights.schema).parquet(path).select(*corpus, "term", "votes", "weight")
+
+
+def keywords_by_file(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    overwrite: bool = False,
+    settings: kw.KeywordSettings = kw.KeywordSettings(),
+) -> DataFrame:
+    """Keyword votes of every export file as a corpus of its own, saved partitioned by label and file name."""
+    lexicon, stops = language_tables(spark, data_dir)
+    run = kw.plan_keywords(line_documents(spark, data_dir), LINE_KEY, lexicon, stops, settings, corpus=["file_name"])
+    votes = run.votes().select("file_name", corpus_label("file_name").alias("corpus_label"), "term", "votes")
+    path = output or f"{run_folder(spark, 'keywords_by_file')}/votes"
+    votes.write.mode(write_mode(overwrite)).partitionBy("corpus_label", "file_name").parquet(path)
+    return spark.read.schema(votes.schema).parquet(path).select(votes.columns)
 
 
 def documents_without_terms(spark: SparkSession, data_dir: str, settings: kw.KeywordSettings = kw.KeywordSettings()) -> DataFrame:
@@ -270,7 +311,7 @@ def vocabulary_threshold_search(spark: SparkSession, data_dir: str, target: int
     (or 1 when there are at most ``target`` terms), found with a bounded top-k
     instead of trying thresholds one by one.
     """
-    stats = kw.corpus_term_stats(line_terms(spark, data_dir), LINE_KEY)
+    stats = materialize(kw.corpus_term_stats(line_terms(spark, data_dir), LINE_KEY))
     caps = stats.select(F.least(F.col("term_count"), F.col("doc_count") * 10).alias("cap"))
     kth = caps.orderBy(F.col("cap").desc()).limit(target + 1)
     min_count = kth.select(
@@ -301,6 +342,20 @@ def review_keywords_typed(spark: SparkSession, data_dir: str, settings: kw.Keywo
     return run.weights()
 
 
+def helpful_review_keywords(spark: SparkSession, data_dir: str, settings: kw.KeywordSettings = kw.KeywordSettings()) -> DataFrame:
+    """Keyword votes over the typed reviews, counted once per review and once per helpful vote the review got.
+
+    Null and negative helpful votes count as none.
+    """
+    terms = typed_terms(spark, data_dir, carry=["helpful_votes"])
+    run = kw.plan_from_terms(terms, ["doc_id"], [], settings)
+    helpful = terms.select("doc_id", F.greatest(F.coalesce("helpful_votes", F.lit(0)), F.lit(0)).alias("helpful_votes"))
+    votes = run.top_terms().join(helpful, "doc_id").groupBy("term_id").agg(
+        F.count("*").alias("votes"), F.sum("helpful_votes").cast("long").alias("helpful_votes")
+    )
+    return votes.join(run.vocabulary.select("term_id", "term"), "term_id").select("term", "votes", "helpful_votes")
+
+
 def keywords_by_star_rating(spark: SparkSession, data_dir: str, settings: kw.KeywordSettings = kw.KeywordSettings()) -> DataFrame:
     """The 50 most voted keywords at each star level, each level its own corpus."""
     terms = typed_terms(spark, data_dir, carry=["star_rating"]).where(F.col("star_rating").between(1, 5))

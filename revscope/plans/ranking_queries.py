@@ -9,7 +9,7 @@ is requested.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revscope.functions.labels import file_category, name_to_row_category
@@ -17,7 +17,8 @@ from revscope.functions.scoring import DEFAULT_MIN_AVERAGE, DEFAULT_PRIOR_STRENG
 from revscope.operators import ranking
 from revscope.operators.numbering import number_within
 from revscope.session import materialize, run_folder
-from revscope.sources.review_files import parse_typed_lines
+from revscope.sources.review_files import parse_typed_lines, scan_review_tsv
+from revscope.sources.schema import COMPLETE_COLUMNS, PRODUCT_KEY, WINNER_COLUMNS
 from revscope.sources.tables import read_table, write_single_csv
 
 # Prior strengths compared by the sensitivity report.
@@ -93,16 +94,93 @@ def category_leaderboard(spark: SparkSession, data_dir: str, strength: int = DEF
     The numbering splits a large category across many tasks (see
     :func:`revscope.operators.numbering.number_within`).
     """
-    scored = ranking.scored_global(read_table(spark, data_dir, "reviews"), strength)
+    return leaderboard(read_table(spark, data_dir, "reviews"), strength)
+
+
+def leaderboard(reviews: DataFrame, strength: int = DEFAULT_PRIOR_STRENGTH) -> DataFrame:
+    """The products of complete reviews with their global-prior score and position within their category."""
     numbered = number_within(
-        scored,
+        ranking.scored_global(reviews, strength),
         group=["product_category"],
         order=[F.col("bayes_rating").desc(), F.col("product_parent").asc(), F.col("product_title").asc()],
         name="position",
     )
-    return numbered.select(
-        "product_category", "product_parent", "product_title", "n_ratings", "avg_rating", "bayes_rating", "position"
+    columns = ["product_category", "product_parent", "product_title", "n_ratings", "avg_rating", "bayes_rating"]
+    return numbered.select(*columns, F.col("position").cast("int").alias("position"))
+
+
+def verified_purchase_ranking(spark: SparkSession, data_dir: str, strength: int = DEFAULT_PRIOR_STRENGTH) -> DataFrame:
+    """Every product's score and position over all reviews next to those over verified purchases only."""
+    reviews = read_table(spark, data_dir, "reviews")
+    verified = leaderboard(reviews.where(F.col("verified_purchase") == "Y"), strength).select(
+        *PRODUCT_KEY,
+        F.col("n_ratings").alias("n_verified"),
+        F.col("bayes_rating").alias("verified_bayes_rating"),
+        F.col("position").alias("verified_position"),
     )
+    return leaderboard(reviews, strength).join(verified, PRODUCT_KEY, "left").select(
+        "product_category", "product_parent", "product_title", "n_ratings", "bayes_rating", "position",
+        F.coalesce("n_verified", F.lit(0)).cast("long").alias("n_verified"), "verified_bayes_rating", "verified_position",
+    )
+
+
+def category_winner_history(spark: SparkSession, data_dir: str, strength: int = DEFAULT_PRIOR_STRENGTH) -> DataFrame:
+    """Each category's winner among the reviews of each year, against the mean of all years, and whether it is a new one."""
+    rows = ranking.drop_incomplete(read_table(spark, data_dir, "reviews")).withColumn("review_year", F.year("review_date"))
+    stats = ranking.product_stats(rows, [*PRODUCT_KEY, "review_year"])
+    scored = ranking.score_products(stats, ranking.pooled_mean(stats), strength)
+    winners = ranking.pick_winners(scored, group=("product_category", "review_year"))
+    leader = F.struct("product_parent", "product_title")
+    before = F.lag(leader).over(Window.partitionBy("product_category").orderBy("review_year"))
+    return winners.withColumn("new_leader", F.when(before.isNotNull(), leader != before)).select(
+        "product_category", "review_year", "product_parent", "product_title", "bayes_rating", "avg_rating", "n_ratings", "new_leader"
+    )
+
+
+def winner_companion_products(spark: SparkSession, data_dir: str, companions: int = 10) -> DataFrame:
+    """For each category's winner, the products whose authors overlap most with its own, by shared over all authors.
+
+    Only the few winners' authors are joined to the (product, author) pairs, so an author who
+    reviewed everything adds one row per winner and product.
+    """
+    reviews = read_table(spark, data_dir, "reviews")
+    winners = ranking.top_products(reviews).select("product_category", "product_parent")
+    pairs = materialize(ranking.drop_incomplete(reviews).select("product_parent", "customer_id").distinct())
+    sizes = pairs.groupBy("product_parent").agg(F.count("*").alias("n_authors"))
+    own = pairs.join(winners.select("product_parent").distinct(), "product_parent")
+    others = pairs.withColumnRenamed("product_parent", "companion_parent")
+    shared = own.join(others, "customer_id").where("product_parent != companion_parent")
+    shared = shared.groupBy("product_parent", "companion_parent").agg(F.count("*").alias("n_shared"))
+    either = F.col("n_authors") + F.col("n_companion") - F.col("n_shared")
+    similar = (
+        shared.join(sizes, "product_parent")
+        .join(sizes.select(F.col("product_parent").alias("companion_parent"), F.col("n_authors").alias("n_companion")), "companion_parent")
+        .withColumn("similarity", F.col("n_shared") / either)
+    )
+    order = Window.partitionBy("product_parent").orderBy(F.desc("similarity"), F.desc("n_shared"), "companion_parent")
+    best = similar.withColumn("position", F.row_number().over(order)).where(F.col("position") <= companions)
+    return winners.join(best, "product_parent").select(
+        "product_category", "product_parent", "companion_parent", "n_shared", "similarity", "position"
+    )
+
+
+def rank_review_folder(spark: SparkSession, path: str, output: str | None = None, overwrite: bool = False, strength: int = DEFAULT_PRIOR_STRENGTH) -> DataFrame:
+    """All three category rankings of the export files in a folder, told apart by ``ranking``.
+
+    Each ranking is also written as one CSV file named after it.
+    """
+    reviews = materialize(scan_review_tsv(spark, path).select("file_name", *COMPLETE_COLUMNS))
+    rankings = {
+        "global_prior": ranking.top_products(reviews, strength),
+        "min_average": ranking.top_products(reviews, strength, DEFAULT_MIN_AVERAGE),
+        "file_prior": ranking.top_products_per_file(reviews, strength),
+    }
+    folder = output or run_folder(spark, "rank_review_folder")
+    saved = [
+        publish_winners(spark, winners, name, f"{folder}/{name}.csv", overwrite).select(F.lit(name).alias("ranking"), *WINNER_COLUMNS)
+        for name, winners in rankings.items()
+    ]
+    return saved[0].unionByName(saved[1]).unionByName(saved[2])
 
 
 def product_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ they were received.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revscope.functions.labels import corpus_label, file_category, has_marker
 from revscope.operators import profiles, quality
 from revscope.operators.ranking import drop_incomplete
 from revscope.session import run_folder
 from revscope.sources.review_files import parse_matching_lines, parse_raw_lines, parse_typed_lines
-from revscope.sources.schema import RANKABLE_COLUMNS
+from revscope.sources.schema import COMPLETE_COLUMNS, RANKABLE_COLUMNS
 from revscope.sources.tables import read_table, save_table
 
 
@@ -123,3 +124,13 @@ def product_listing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product parent, its listings, titles and categories with review counts."""
     return profiles.product_listing_rollup(read_table(spark, data_dir, "reviews"))
 
+
+def quarantined_review_lines(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Data lines that the global-prior rankings cannot use, as stored, with the required fields that are null after parsing.
+
+    They are saved to a quarantine table of their own, so that exports can be repaired.
+    """
+    parsed = parse_typed_lines(read_table(spark, data_dir, "review_lines"), keep=["line_no", "line"])
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in COMPLETE_COLUMNS]))
+    lost = parsed.select("file_name", "line_no", "line", missing.alias("lost_fields")).where(F.size("lost_fields") > 0)
+    return save_table(lost, output or f"{run_folder(spark, 'quarantined_review_lines')}/lines", overwrite)

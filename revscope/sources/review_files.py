@@ -17,8 +17,11 @@ Both readers are narrow transformations: no shuffle, no Python workers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revscope.functions.labels import REVIEW_FILE_MARKER, file_category
 from revscope.sources.schema import LOADED_REVIEW_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
@@ -30,8 +33,10 @@ TSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# The fixed schema as a DDL string, for parsing one line at a time.
-_REVIEW_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REVIEW_SCHEMA.fields)
+# The fixed schema with whole numbers still as text, so that only plain digits are taken for numbers.
+_NUMBERS = [f.name for f in REVIEW_SCHEMA.fields if f.dataType == T.IntegerType()]
+_TEXT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType() if f.name in _NUMBERS else f.dataType) for f in REVIEW_SCHEMA.fields])
+_TEXT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in _TEXT_SCHEMA.fields)
 
 # A header line starts with the name of the first column.
 HEADER_PREFIX = "marketplace"
@@ -39,7 +44,12 @@ HEADER_PREFIX = "marketplace"
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without a trailing carriage return left by CRLF line ends."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
+
+
+def plain_number(text: Column) -> Column:
+    """A whole number written with the digits 0 to 9 only, else null."""
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def parse_typed_lines(
@@ -47,6 +57,7 @@ def parse_typed_lines(
     file_col: str = "file_name",
     line_no_col: str = "line_no",
     line_col: str = "line",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Typed review rows from the lines of export files.
 
@@ -54,15 +65,19 @@ def parse_typed_lines(
     1-based position and its text. Line 1 of every file is the header and is
     skipped; empty lines are skipped; every other line (a repeated header
     included) yields one row of the fixed 15-column schema plus ``file_name``.
-    Missing and empty fields are null and extra fields are ignored.
+    Missing and empty fields are null and extra fields are ignored. Columns of
+    ``lines`` named in ``keep`` stay.
     """
     text = strip_carriage_return(F.col(line_col))
-    body = lines.where((F.col(line_no_col) != 1) & (text != "")).select(
-        F.col(file_col).alias("file_name"),
-        F.from_csv(text, _REVIEW_DDL, TSV_OPTIONS).alias("r"),
-    )
-    typed = body.select(*[F.col(f"r.{c}").alias(c) for c in REVIEW_COLUMNS], "file_name")
-    return apply_review_schema(typed)
+    # Unpacking through a generator keeps filters on the fields above the parser, so each line is parsed once.
+    parsed = F.inline(F.array(F.from_csv(text, _TEXT_DDL, TSV_OPTIONS)))
+    typed = lines.where((F.col(line_no_col) != 1) & (text != "")).select(F.col(file_col).alias("file_name"), *keep, parsed)
+    return apply_review_schema(typed.select(*map(review_field, REVIEW_COLUMNS), "file_name", *keep))
+
+
+def review_field(name: str) -> Column:
+    """A parsed field in its final type."""
+    return plain_number(F.col(name)).alias(name) if name in _NUMBERS else F.col(name)
 
 
 def apply_review_schema(df: DataFrame) -> DataFrame:
@@ -95,20 +110,25 @@ def scan_review_tsv(spark: SparkSession, path: str | list[str], name_glob: str |
     Extra reader options (``quote=""`` to ignore quotes, for instance) are
     passed through.
     """
-    reader = spark.read.schema(REVIEW_SCHEMA).options(**{**TSV_OPTIONS, "header": "true"}).options(**options)
+    reader = spark.read.schema(_TEXT_SCHEMA).options(**{**TSV_OPTIONS, "header": "true"}).options(**options)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     df = reader.csv(path)
-    return apply_review_schema(df.withColumn("file_name", F.col("_metadata.file_name")))
+    return apply_review_schema(df.select(*map(review_field, REVIEW_COLUMNS), F.col("_metadata.file_name").alias("file_name")))
 
 
 def scan_review_lines(spark: SparkSession, path: str | list[str], name_glob: str | None = None) -> DataFrame:
-    """Raw lines of export files on storage as ``(file_name, line)``, quotes untouched."""
+    """Raw lines of export files on storage as ``(file_name, line_no, line)``, quotes untouched.
+
+    Large files are read in parts side by side, so ``line_no`` tells lines apart and rises within
+    each part but is not the line's position in the file.
+    """
     reader = spark.read
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     df = reader.text(path)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    name = F.col("_metadata.file_name").alias("file_name")
+    return df.select(name, F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
 
 
 def parse_raw_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -129,6 +149,6 @@ def parse_raw_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.select(
         *keep,
         F.get(F.col("_fields"), 2).alias("review_id"),
-        F.when(F.get(F.col("_fields"), 7).rlike("^[0-9]+$"), F.get(F.col("_fields"), 7).try_cast("int")).alias("star_rating"),
+        plain_number(F.get(F.col("_fields"), 7)).alias("star_rating"),
         F.element_at(F.col("_fields"), -2).alias("review_body"),
     )

@@ -8,7 +8,7 @@ those of one run over all files.
 
 State lives where Spark can recover it: running aggregates in the streaming
 state store of the query's checkpoint, and per-batch outputs in folders that a
-replayed batch overwrites (see :mod:`revscope.streaming.changelog`).
+replayed batch overwrites and snapshots that fold them (see :mod:`revscope.streaming.changelog`).
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from revscope.operators.quality import latest_versions
 from revscope.sources.review_files import parse_raw_lines, parse_typed_lines
 from revscope.sources.schema import COMPLETE_COLUMNS, PRODUCT_KEY
 from revscope.streaming.changelog import (
+    MergedTable,
     batch_writer,
     newest_batch,
     newest_per_key,
     read_batches,
     run_available,
+    sum_per_key,
 )
 from revscope.streaming.sources import review_line_stream, review_row_stream
 
@@ -64,15 +66,13 @@ def product_stats(spark: SparkSession, landing_dir: str, work_dir: str, files_pe
     """Running rating count, sum and mean of every product, kept in the streaming state store.
 
     No watermark is set, so no row is ever dropped for arriving late. Each
-    micro-batch emits the products it changed (update mode) to a changelog;
-    the current table is the newest row per product.
+    micro-batch merges the products it changed (update mode) into the table.
     """
     stream = review_row_stream(spark, landing_dir, files_per_batch)
     stats = _running_product_stats(stream, ["product_parent", "product_category", "product_title", "star_rating"])
-    log = _path(work_dir, "product_stats")
-    run_available(stats.writeStream.outputMode("update").foreachBatch(batch_writer(log)), _path(work_dir, "checkpoints/product_stats"))
-    current = newest_per_key(read_batches(spark, log), PRODUCT_KEY)
-    return current.withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))
+    table = MergedTable(spark, _path(work_dir, "product_stats"), newest_per_key(PRODUCT_KEY))
+    run_available(stats.writeStream.outputMode("update").foreachBatch(table.add), _path(work_dir, "checkpoints/product_stats"))
+    return table.current().withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))
 
 
 def top_products(
@@ -90,20 +90,18 @@ def top_products(
     """
     stream = review_row_stream(spark, landing_dir, files_per_batch)
     stats = _running_product_stats(stream, COMPLETE_COLUMNS)
-    log = _path(work_dir, "complete_product_stats")
+    table = MergedTable(spark, _path(work_dir, "complete_product_stats"), newest_per_key(PRODUCT_KEY))
     winners_log = _path(work_dir, "winners")
-    write_stats = batch_writer(log)
     write_winners = batch_writer(winners_log)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_stats(batch, batch_id)
-        current = newest_per_key(read_batches(batch.sparkSession, log), PRODUCT_KEY)
-        current = current.withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))
+        table.add(batch, batch_id)
+        current = table.current(batch_id).withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))
         scored = ranking.score_products(current, ranking.pooled_mean(current), strength)
         write_winners(ranking.pick_winners(scored).select(*ranking.WINNER_COLUMNS), batch_id)
 
     run_available(stats.writeStream.outputMode("update").foreachBatch(refresh), _path(work_dir, "checkpoints/top_products"))
-    return newest_batch(read_batches(spark, winners_log))
+    return newest_batch(spark, winners_log, table.last_batch())
 
 
 def file_winners(
@@ -149,9 +147,8 @@ def daily_category_ratings(spark: SparkSession, landing_dir: str, work_dir: str,
     counted = stream.where(
         F.col("product_category").isNotNull() & F.col("star_rating").isNotNull() & F.col("review_date").isNotNull()
     ).withColumn("_on_time", on_time(F.col("ingested_at"), F.col("review_date")))
-    partials = _path(work_dir, "daily_partials")
+    table = MergedTable(spark, _path(work_dir, "daily_ratings"), sum_per_key(["product_category", "review_date"]))
     late_out = _path(work_dir, "late_rows")
-    write_partials = batch_writer(partials)
     write_late = batch_writer(late_out)
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -159,34 +156,27 @@ def daily_category_ratings(spark: SparkSession, landing_dir: str, work_dir: str,
         daily = batch.where(F.col("_on_time")).groupBy("product_category", "review_date").agg(
             F.count("*").alias("n_reviews"), F.sum("star_rating").cast("long").alias("rating_sum")
         )
-        write_partials(daily, batch_id)
+        table.add(daily, batch_id)
 
     run_available(counted.writeStream.foreachBatch(route), _path(work_dir, "checkpoints/daily_category_ratings"))
-    daily = (
-        read_batches(spark, partials)
-        .groupBy("product_category", "review_date")
-        .agg(F.sum("n_reviews").cast("long").alias("n_reviews"), F.sum("rating_sum").cast("long").alias("rating_sum"))
-        .withColumn("mean_rating", F.col("rating_sum") / F.col("n_reviews"))
-    )
+    daily = table.current().withColumn("mean_rating", F.col("rating_sum") / F.col("n_reviews"))
     return daily, read_batches(spark, late_out).drop("batch")
 
 
 def latest_review_versions(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keyed review table: each arriving delivery is merged by review id, a later delivery replacing an earlier one.
 
-    Each micro-batch stores the newest delivery per id it saw; reading folds
-    the batches with the same rule (greatest received time, then file name),
-    which is order-independent, so replays and restarts change nothing.
+    The later delivery is the one with the greatest received time, then file name. That
+    rule does not depend on order, so replays and restarts change nothing.
     """
     stream = review_row_stream(spark, landing_dir, files_per_batch)
-    log = _path(work_dir, "review_versions")
-    write = batch_writer(log)
+    table = MergedTable(spark, _path(work_dir, "review_versions"), latest_versions)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write(latest_versions(batch), batch_id)
+        table.add(latest_versions(batch), batch_id)
 
     run_available(stream.writeStream.foreachBatch(merge), _path(work_dir, "checkpoints/latest_review_versions"))
-    return latest_versions(read_batches(spark, log).drop("batch"))
+    return table.current()
 
 
 def keyword_votes(
@@ -208,25 +198,19 @@ def keyword_votes(
     key = ["file_name", "line_no"]
     stream = review_line_stream(spark, landing_dir, files_per_batch)
     terms_log = _path(work_dir, "document_terms")
-    stats_log = _path(work_dir, "term_counts")
     write_terms = batch_writer(terms_log)
-    write_stats = batch_writer(stats_log)
+    stats_table = MergedTable(spark, _path(work_dir, "term_counts"), sum_per_key(["term"]))
 
     def tokenize(batch: DataFrame, batch_id: int) -> None:
         docs = parse_raw_lines(batch)
         terms = kw.document_terms(docs, key, lexicon, stop_words, carry=["review_id"])
         write_terms(terms, batch_id)
         saved = batch.sparkSession.read.parquet(f"{terms_log}/batch={batch_id}")
-        write_stats(kw.corpus_term_stats(saved, key), batch_id)
+        stats_table.add(kw.corpus_term_stats(saved, key), batch_id)
 
     run_available(stream.writeStream.foreachBatch(tokenize), _path(work_dir, "checkpoints/keyword_votes"))
     terms = read_batches(spark, terms_log).drop("batch")
-    stats = (
-        read_batches(spark, stats_log)
-        .groupBy("term")
-        .agg(F.sum("term_count").cast("long").alias("term_count"), F.sum("doc_count").cast("long").alias("doc_count"))
-    )
-    vocabulary = kw.build_vocabulary(stats, settings.min_count, settings.min_docs)
+    vocabulary = kw.build_vocabulary(stats_table.current(), settings.min_count, settings.min_docs)
     encoded = kw.encode_documents(terms, vocabulary, key)
     _, votes = kw.votes_from_encoded(encoded, vocabulary, kw.document_counts(terms), key, terms_per_doc=settings.terms_per_doc)
     return votes

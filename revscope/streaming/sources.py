@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from revscope.sources.schema import INGESTED_AT_FIELD, LOADED_REVIEW_SCHEMA, REVIEW_SCHEMA
+from revscope.sources.schema import INGESTED_AT_FIELD, LOADED_REVIEW_SCHEMA
 
 # Rows of the typed review table as they land.
 REVIEW_ROW_SCHEMA = T.StructType(list(LOADED_REVIEW_SCHEMA.fields) + [INGESTED_AT_FIELD])
@@ -43,13 +43,3 @@ def review_row_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
 def review_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw export lines (``file_name, line_no, line``) landing as Parquet files in ``landing_dir``."""
     return _stream(spark, LINE_SCHEMA, landing_dir, files_per_batch)
-
-
-def review_tsv_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Typed review rows straight from tab-separated export files landing in ``landing_dir``."""
-    from pyspark.sql import functions as F
-
-    from revscope.sources.review_files import TSV_OPTIONS
-
-    stream = spark.readStream.schema(REVIEW_SCHEMA).options(**{**TSV_OPTIONS, "header": "true"}).csv(landing_dir)
-    return stream.withColumn("file_name", F.col("_metadata.file_name"))

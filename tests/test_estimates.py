@@ -7,7 +7,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
-from revscope.operators import estimates
+from revscope.operators import estimates, modeling
 from revscope.plans import estimate_queries, keyword_queries, ranking_queries
 from tests.helpers import duck
 
@@ -50,16 +50,14 @@ def test_heavy_hitters_against_exact_counts(spark, sf001_dir):
     assert ((got - exact.loc[got.index]).abs() <= 0.0005 * total).all()
 
 
-def test_misra_gries_bound_with_few_counters(spark):
-    # Made-up skewed term stream: term t occurs 1000 // (t + 1) times.
-    terms = [f"t{t}" for t in range(200) for _ in range(1000 // (t + 1))]
+def test_sketch_bounds_with_more_terms_than_counters(spark):
+    # Made-up term stream: ten frequent terms among 60,000 rare ones.
+    terms = [f"t{t}" for t in range(10) for _ in range(1000 * (t + 1))] + [f"rare{i}" for i in range(60_000)]
     df = spark.createDataFrame(pd.DataFrame({"term": terms})).repartition(5)
-    k = 20
-    got = estimates.heavy_hitters(df, k=k, share=0.0).toPandas().set_index("term").est_count
+    got = estimates.heavy_hitters(df, tracked=2048, share=0.02).toPandas().set_index("term").est_count
     exact = pd.Series(terms).value_counts()
-    assert ((exact.loc[got.index] - got) >= 0).all()
-    assert ((exact.loc[got.index] - got) <= len(terms) / (k + 1)).all()
-    assert "t0" in got.index
+    assert set(exact[exact >= 0.02 * len(terms)].index) <= set(got.index)
+    assert (got - exact.loc[got.index]).between(0, 3.5 / 2048 * len(terms)).all()
 
 
 def test_rating_model_beats_the_median_guess(spark, sf001_dir):
@@ -88,6 +86,32 @@ def test_bootstrap_and_sample_shapes(spark, sf001_dir):
     assert set(sample.product_category) <= set(full.product_category)
 
 
+def reviews_of(spark, products):
+    """Made-up reviews: (parent, category, stars, count) each."""
+    rows = [(f"c{i}", f"r{p}-{s}-{i}", "b", p, "t", c, s, "2014-01-01") for p, c, s, n in products for i in range(n)]
+    columns = ["customer_id", "review_id", "product_id", "product_parent", "product_title", "product_category", "star_rating", "review_date"]
+    return spark.createDataFrame(pd.DataFrame(rows, columns=columns)).withColumn("review_date", F.to_date("review_date"))
+
+
+def test_bootstrap_of_a_clear_and_an_even_race(spark):
+    reviews = reviews_of(spark, [("best", "A", 5, 900), ("worst", "A", 1, 900), ("x", "B", 5, 50), ("x", "B", 3, 50), ("y", "B", 5, 50), ("y", "B", 3, 50)])
+    got = {r.product_category: r for r in estimates.winner_stability(reviews, rounds=40).collect()}
+    assert got["A"].product_parent == "best" and got["A"].stability == 1
+    assert 0.2 < got["B"].stability < 0.8
+
+
+def test_predictions_ignore_the_ratings_they_predict(spark, odd_dir):
+    reviews = spark.read.parquet(f"{odd_dir}/reviews.parquet").where("star_rating between 1 and 5 and review_body is not null")
+    model = modeling.fit_rating_model(reviews.limit(300), max_iter=5)
+    # Two deliveries received at the same time from the same file differ in text and rating.
+    tied = reviews.where("review_id is not null").limit(40)
+    other = tied.withColumn("review_body", F.concat(F.lit("awful "), "review_body")).withColumn("star_rating", 6 - F.col("star_rating"))
+    both = tied.unionByName(other)
+    turned = both.withColumn("star_rating", 6 - F.col("star_rating"))
+    predict = lambda df: sorted(map(tuple, modeling.predict_ratings(model, df).collect()))
+    assert predict(both) == predict(turned)
+
+
 def test_prior_fit_recovers_a_known_strength(spark):
     # Made-up ratings: product means spread with variance 0.25 and ratings noisy with variance 1,
     # so the fitted strength should be near 1 / 0.25 = 4.

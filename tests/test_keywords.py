@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +124,52 @@ NAMES = [
 def test_keyword_jobs_match_reference_sql(spark, odd_dir, name):
     sql = getattr(keyword_sql, name.upper() + "_SQL")
     assert_matches_sql(getattr(keyword_queries, name)(spark, odd_dir), odd_dir, sql)
+
+
+def test_one_corpus_and_files_on_storage(spark, scratch):
+    # Made-up reviews of two categories with different words.
+    bodies = {"amazon_reviews_us_Books_v1_00.tsv": "novel chapter novel", "amazon_reviews_us_Pet_v1_00.tsv": "leash collar"}
+    settings = kw.KeywordSettings(min_count=2, min_docs=2, terms_per_doc=2)
+    lines = []
+    for name, body in bodies.items():
+        rows = ["marketplace\tcustomer_id\treview_id"] + [_fields(f"R{i}", 5, body if i < 3 else "nothing") for i in range(4)]
+        lines += [(name, i + 1, row) for i, row in enumerate(rows)]
+        os.makedirs(f"{scratch}/files", exist_ok=True)
+        with open(f"{scratch}/files/{name}", "w") as file:
+            file.write("\n".join(rows) + "\n")
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(f"{scratch}/review_lines.parquet")
+    lexicon, stops = spark.createDataFrame([("chapters", "chapter")], "form string, lemma string"), spark.createDataFrame([("the",)], "word string")
+    lexicon.write.parquet(f"{scratch}/lemma_lexicon.parquet")
+    stops.write.parquet(f"{scratch}/stop_words.parquet")
+    terms = lambda df: {r.term for r in df.collect()}
+    for label, want in (("Books", {"novel", "chapter"}), ("Pet", {"leash", "collar"})):
+        assert terms(keyword_queries.review_keywords(spark, scratch, f"{scratch}/a", label=label, rating=5, settings=settings)) == want
+        got = keyword_queries.keywords_for_chosen_files(spark, f"{scratch}/files", lexicon, stops, label, 5, f"{scratch}/b", settings=settings)
+        assert terms(got) == want
+    by_file = keyword_queries.keywords_by_file(spark, scratch, settings=settings).collect()
+    assert {(r.corpus_label, r.term, r.votes) for r in by_file} == {("Books", "novel", 3), ("Books", "chapter", 3), ("Pet", "leash", 3), ("Pet", "collar", 3)}
+
+
+def test_corpora_without_vocabulary_give_no_rows(spark, data_root):
+    got = keyword_queries.keywords_by_category_rating(spark, f"{data_root}/sf0.001")
+    assert got.count() == 0
+    assert got.dtypes == [("corpus_label", "string"), ("rating_filter", "int"), ("term", "string"), ("votes", "bigint"), ("weight", "double")]
+
+
+def test_limits_cut_with_ties_at_the_edge(spark):
+    # Made-up documents of fifteen equally rare words each: ten votes go to those that occur first.
+    words = [f"w{chr(97 + i)}x" for i in range(15)]
+    terms = spark.createDataFrame([(1, words[::-1]), (2, words[::-1]), (3, ["other"])], "id int, terms array<string>")
+    run = kw.plan_from_terms(terms, ["id"], settings=kw.KeywordSettings(min_count=2, min_docs=2, top_keywords=4))
+    assert {r.term for r in run.votes().collect()} == set(words[5:])
+    # All have two votes, so the first four in code-point order stay.
+    assert [r.term for r in run.top_keywords().orderBy("position").collect()] == words[5:9]
+
+
+def test_helpful_votes_weigh_keywords(spark, scratch):
+    rows = [("useful word", 3), ("useful word", None), ("useful word", -2), (None, 7)]
+    spark.createDataFrame(rows, "review_body string, helpful_votes int").withColumn("star_rating", F.lit(5)).write.parquet(f"{scratch}/reviews.parquet")
+    spark.createDataFrame([("x", "y")], "form string, lemma string").write.parquet(f"{scratch}/lemma_lexicon.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{scratch}/stop_words.parquet")
+    got = keyword_queries.helpful_review_keywords(spark, scratch, kw.KeywordSettings(min_count=2, min_docs=2))
+    assert sorted(map(tuple, got.collect())) == [("useful", 3, 3), ("word", 3, 3)]

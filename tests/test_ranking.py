@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revscope.operators import ranking
+from revscope.operators.ranking import drop_incomplete
 from revscope.plans import ranking_queries, ranking_sql
 from revscope.sources.schema import REVIEW_SCHEMA
 from tests.helpers import assert_matches_sql
@@ -152,3 +153,27 @@ def test_published_winners_match_reference_sql_and_csv(spark, odd_dir, scratch,
 def test_strength_200_rows_equal_the_global_prior_ranking(spark, odd_dir):
     sweep = ranking_queries.winners_by_prior_strength(spark, odd_dir).where("prior_strength = 200").drop("prior_strength")
     assert_matches_sql(sweep, odd_dir, ranking_sql.TOP_PRODUCTS_GLOBAL_PRIOR_SQL)
+
+
+def test_rankings_side_by_side_and_over_time(spark, odd_dir):
+    full = ranking_queries.category_leaderboard(spark, odd_dir).toPandas()
+    both = ranking_queries.verified_purchase_ranking(spark, odd_dir).toPandas()
+    assert len(both) == len(full) and (both.n_verified <= both.n_ratings).all()
+    for _, rows in both[both.n_verified > 0].groupby("product_category"):
+        assert sorted(rows.verified_position) == list(range(1, len(rows) + 1))
+    history = ranking_queries.category_winner_history(spark, odd_dir).orderBy("product_category", "review_year").collect()
+    for before, row in zip([None, *history], history):
+        same = before is not None and before.product_category == row.product_category
+        changed = same and (before.product_parent, before.product_title) != (row.product_parent, row.product_title)
+        assert row.new_leader == (changed if same else None)
+
+
+def test_companions_against_author_sets(spark, odd_dir):
+    rows = drop_incomplete(spark.read.parquet(f"{odd_dir}/reviews.parquet")).toPandas()
+    authors = rows.groupby("product_parent").customer_id.agg(set)
+    got = ranking_queries.winner_companion_products(spark, odd_dir).toPandas()
+    assert len(got)
+    for (_, parent), found in got.groupby(["product_category", "product_parent"]):
+        own = authors[parent]
+        ranked = sorted((-len(own & a) / len(own | a), -len(own & a), p) for p, a in authors.items() if p != parent and own & a)[:10]
+        assert found.sort_values("position").companion_parent.tolist() == [p for *_, p in ranked]

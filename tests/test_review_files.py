@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from revscope.operators.ranking import drop_incomplete
 from revscope.plans import review_queries, review_sql
 from revscope.sources.review_files import parse_matching_lines, parse_raw_lines, parse_typed_lines, scan_review_tsv
 from tests.helpers import assert_matches_sql
@@ -42,6 +43,10 @@ def test_valid_line_is_typed(spark):
         ({"star_rating": "x"}, "star_rating", None),
         ({"star_rating": " 4"}, "star_rating", None),
         ({"star_rating": "9"}, "star_rating", 9),
+        ({"star_rating": "+4"}, "star_rating", None),
+        ({"helpful_votes": "-1"}, "helpful_votes", None),
+        ({"total_votes": "\u0664"}, "total_votes", None),
+        ({"review_headline": '"C:\\"'}, "review_date", None),
         ({"review_date": "zz"}, "review_date", None),
         ({"review_date": "05/06/2014"}, "review_date", None),
         ({"customer_id": ""}, "customer_id", None),
@@ -70,6 +75,27 @@ def test_cut_line_extra_field_blank_and_crlf(spark):
     assert rows[3].marketplace == "marketplace" and rows[3].star_rating is None
 
 
+def test_only_one_carriage_return_is_cut(spark):
+    rows = [("f.tsv", 2, line() + "\r\r"), ("f.tsv", 3, line() + "\r")]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    assert [str(r.review_date) for r in parse_typed_lines(df).collect()] == ["None", "2014-05-06"]
+    assert [r.star_rating for r in parse_raw_lines(df).collect()] == [4, 4]
+
+
+def test_lines_are_parsed_once(spark):
+    df = spark.createDataFrame([("f.tsv", 2, line())], "file_name string, line_no long, line string")
+    plan = drop_incomplete(parse_typed_lines(df))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_csv") == 1
+
+
+def test_lost_lines_name_their_fields(spark, scratch):
+    rows = [("f.tsv", i, text) for i, text in enumerate([HEADER, line(), line(star_rating="x", customer_id="") + "\r", "", HEADER], 1)]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(f"{scratch}/review_lines.parquet")
+    got = review_queries.quarantined_review_lines(spark, scratch, f"{scratch}/lost").orderBy("line_no").collect()
+    assert [(r.line_no, r.lost_fields) for r in got] == [(3, ["customer_id", "star_rating"]), (5, ["star_rating", "review_date"])]
+    assert got[0].line.endswith("\r")
+
+
 def test_schema_carries_descriptions(spark):
     rows = [("f.tsv", 1, HEADER), ("f.tsv", 2, line())]
     df = parse_typed_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"))

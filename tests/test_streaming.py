@@ -10,6 +10,7 @@ from revscope.operators import ranking
 from revscope.operators.quality import latest_versions
 from revscope.plans import keyword_queries, ranking_sql, review_queries
 from revscope.streaming import jobs, streaming_sql
+from revscope.streaming.changelog import MergedTable, newest_per_key, sum_per_key
 from tests.helpers import assert_matches_sql, assert_same
 
 
@@ -85,3 +86,24 @@ def test_keyword_votes_stream_equals_batch(spark, odd_dir, scratch):
     got = two_runs(lines, whole_files(4), scratch, lambda l, w: jobs.keyword_votes(spark, l, w, lexicon, stops, 1, settings))
     want = keyword_queries.line_keywords(spark, odd_dir, settings).votes()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_merged_table_compacts_and_replays(spark, scratch):
+    table = MergedTable(spark, f"{scratch}/table", sum_per_key(["k"]), every=3)
+    batch = lambda i: spark.createDataFrame([("a", i), (f"b{i % 2}", 1)], "k string, n long")
+    for i in range(8):
+        table.add(batch(i), i)
+        if i in (2, 5, 7):
+            table.add(batch(i), i)
+    assert {r.k: r.n for r in table.current().collect()} == {"a": 28, "b0": 4, "b1": 4}
+    assert table.last_batch() == 7
+    # Only the newest snapshot and the batches after it are read.
+    folders = {f.rsplit("/", 2)[1] for f in table._rows(7, 5).inputFiles()}
+    assert folders == {"snapshot-5", "batch-6", "batch-7"}
+
+
+def test_merged_table_keeps_the_newest_value(spark, scratch):
+    table = MergedTable(spark, f"{scratch}/table", newest_per_key(["k"]), every=2)
+    for i in range(5):
+        table.add(spark.createDataFrame([("a", i)] + [("old", 9)] * (i == 0), "k string, n int"), i)
+    assert {r.k: r.n for r in table.current().collect()} == {"a": 4, "old": 9}
