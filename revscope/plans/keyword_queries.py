@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.labels import ALL_LABEL, corpus_label
 from revscope.operators import keywords as kw
+from revscope.operators import topics
 from revscope.operators.ranking import drop_incomplete, top_products
 from revscope.session import materialize, run_folder
 from revscope.sources.review_files import parse_raw_lines, scan_review_lines
@@ -303,6 +304,15 @@ def corpus_size_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def review_topics(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+    """One of up to 20 topics for each review line, from its terms alone; the topics' leading terms are saved as a table."""
+    terms = materialize(line_terms(spark, data_dir))
+    assigned = materialize(topics.assign_topics(terms, LINE_KEY))
+    path = output or f"{run_folder(spark, 'review_topics')}/leading_terms"
+    topics.leading_terms(terms, assigned, LINE_KEY).write.mode(write_mode(overwrite)).parquet(path)
+    return assigned
+
+
 def vocabulary_threshold_search(spark: SparkSession, data_dir: str, target: int = TARGET_VOCABULARY) -> DataFrame:
     """Smallest occurrence threshold ``m`` (with ``ceil(m / 10)`` documents) keeping at most ``target`` terms.
 

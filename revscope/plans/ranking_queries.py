@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from revscope.functions.labels import file_category, name_to_row_category
 from revscope.functions.scoring import DEFAULT_MIN_AVERAGE, DEFAULT_PRIOR_STRENGTH
 from revscope.operators import ranking
+from revscope.operators.leniency import author_adjusted_ratings
 from revscope.operators.numbering import number_within
 from revscope.session import materialize, run_folder
 from revscope.sources.review_files import parse_typed_lines, scan_review_tsv
@@ -124,6 +125,18 @@ def verified_purchase_ranking(spark: SparkSession, data_dir: str, strength: int
     )
 
 
+def author_adjusted_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's rating without its authors' leniency, numbered within its category, best first."""
+    numbered = number_within(
+        author_adjusted_ratings(read_table(spark, data_dir, "reviews")),
+        group=["product_category"],
+        order=[F.col("adjusted_rating").desc(), F.col("product_parent").asc(), F.col("product_title").asc()],
+        name="position",
+    )
+    columns = ["product_category", "product_parent", "product_title", "n_ratings", "adjusted_rating"]
+    return numbered.select(*columns, F.col("position").cast("int").alias("position"))
+
+
 def category_winner_history(spark: SparkSession, data_dir: str, strength: int = DEFAULT_PRIOR_STRENGTH) -> DataFrame:
     """Each category's winner among the reviews of each year, against the mean of all years, and whether it is a new one."""
     rows = ranking.drop_incomplete(read_table(spark, data_dir, "reviews")).withColumn("review_year", F.year("review_date"))

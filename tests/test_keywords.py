@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from revscope.functions.labels import corpus_label
 from revscope.functions.text import tokenize
 from revscope.operators import keywords as kw
 from revscope.plans import keyword_queries, keyword_sql
@@ -173,3 +175,23 @@ def test_helpful_votes_weigh_keywords(spark, scratch):
     spark.createDataFrame([("the",)], "word string").write.parquet(f"{scratch}/stop_words.parquet")
     got = keyword_queries.helpful_review_keywords(spark, scratch, kw.KeywordSettings(min_count=2, min_docs=2))
     assert sorted(map(tuple, got.collect())) == [("useful", 3, 3), ("word", 3, 3)]
+
+
+def information(table):
+    """Mutual information of terms and groups, from (term, group, n) rows."""
+    p = table.pivot_table(index="term", columns="g", values="n", aggfunc="sum", fill_value=0).to_numpy().astype(float)
+    p /= p.sum()
+    outer = p.sum(axis=1, keepdims=True) @ p.sum(axis=0, keepdims=True)
+    return (p[p > 0] * np.log(p[p > 0] / outer[p > 0])).sum()
+
+
+def test_topics_tell_as_much_as_the_categories(spark, sf001_dir):
+    assigned = keyword_queries.review_topics(spark, sf001_dir)
+    terms = keyword_queries.line_terms(spark, sf001_dir)
+    assert assigned.count() == terms.count() and assigned.where("topic not between 0 and 19").count() == 0
+    rows = terms.join(assigned, ["file_name", "line_no"]).withColumn("label", corpus_label("file_name"))
+    assert rows.where((F.col("topic").isNull()) != (F.size("terms") == 0)).count() == 0
+    frequent = rows.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count().where(F.col("count") >= 0.01 * rows.count())
+    uses = rows.select("topic", "label", F.explode("terms").alias("term")).join(frequent, "term").groupBy("term", "topic", "label").agg(F.count("*").alias("n")).toPandas()
+    by_topic, by_label = (information(uses.rename(columns={c: "g"})) for c in ("topic", "label"))
+    assert by_topic >= 0.6 * by_label, (by_topic, by_label)

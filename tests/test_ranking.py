@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from revscope.operators import ranking
+from revscope.operators.leniency import author_adjusted_ratings
 from revscope.operators.ranking import drop_incomplete
 from revscope.plans import ranking_queries, ranking_sql
 from revscope.sources.schema import REVIEW_SCHEMA
@@ -177,3 +179,26 @@ def test_companions_against_author_sets(spark, odd_dir):
         own = authors[parent]
         ranked = sorted((-len(own & a) / len(own | a), -len(own & a), p) for p, a in authors.items() if p != parent and own & a)[:10]
         assert found.sort_values("position").companion_parent.tolist() == [p for *_, p in ranked]
+
+
+def test_author_adjusted_ratings_are_the_minimum(spark, odd_dir):
+    reviews = spark.read.parquet(f"{odd_dir}/reviews.parquet")
+    got = {(r.product_parent, r.product_category, r.product_title): r for r in author_adjusted_ratings(reviews).collect()}
+    rows = drop_incomplete(reviews).toPandas()
+    product = rows.groupby(["product_parent", "product_category", "product_title"]).ngroup().to_numpy()
+    author = rows.groupby("customer_id").ngroup().to_numpy()
+    n, k = product.max() + 1, author.max() + 1
+    # The normal equations of the penalised least squares, solved directly.
+    matrix, right = np.diag(np.concatenate([np.full(n, 200.0), np.full(k, 10.0)])), np.zeros(n + k)
+    mean = rows.star_rating.mean()
+    for p, a, stars in zip(product, author + n, rows.star_rating):
+        matrix[p, p] += 1
+        matrix[a, a] += 1
+        matrix[p, a] += 1
+        matrix[a, p] += 1
+        right[[p, a]] += stars - mean
+    exact = mean + np.linalg.solve(matrix, right)[:n]
+    keys = rows.assign(product=product).drop_duplicates("product")
+    assert len(got) == n
+    for row in keys.itertuples():
+        assert abs(got[row.product_parent, row.product_category, row.product_title].adjusted_rating / exact[row.product] - 1) < 1e-5
