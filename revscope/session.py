@@ -8,6 +8,7 @@ never overwrites or deletes the output of another run.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -20,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Keeps batches of long texts small in Python.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     # Saved intermediate tables go once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keeps large streaming state on local disk instead of in the heap.
@@ -62,6 +65,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python tasks on this machine import the package from where the driver runs it.
+
+    Executors on other machines need it installed, or sent along with ``--py-files``.
+    """
+    home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if home not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [home, known]))
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
