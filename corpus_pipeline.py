@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.llm import benchmark_leaks, bpe, near_duplicates, quality_ranking, secrets
-from revscope.llm.corpus_jobs import read_vocabulary
+from revscope.llm.corpus_jobs import corpus_table, read_vocabulary
 from revscope.session import run_folder
-from revscope.sources.tables import read_table, save_table
+from revscope.sources.tables import save_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model, learnt from ``labels``, scores below one half."""
-    model = quality_ranking.train_quality_model(docs, read_table(spark, data_dir, "labels"))
+    model = quality_ranking.train_quality_model(docs, corpus_table(spark, data_dir, "labels"))
     return quality_ranking.keep_good_documents(docs, model)
 
 
@@ -30,7 +30,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of ``benchmark``."""
-    return benchmark_leaks.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    return benchmark_leaks.drop_contaminated(docs, corpus_table(spark, data_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table, saving each result in a fresh folder of this run."""
     folder = run_folder(spark, "corpus-pipeline")
-    docs = read_table(spark, data_dir, "documents")
+    docs = corpus_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
         docs = save_table(stage(spark, docs, data_dir), f"{folder}/stage-{number}")
     return docs

@@ -27,7 +27,7 @@ MATCHES_TYPE = "array<struct<item_id:string,item_word:int,doc_word:int,n_words:i
 _MATCH = pa.struct([("item_id", pa.string()), ("item_word", pa.int32()), ("doc_word", pa.int32()), ("n_words", pa.int32())])
 
 
-class TestSuffixes:
+class ItemSuffixes:
     """The suffixes of test items that start a window, cut to the window's length.
 
     A window is ``size`` consecutive words of an item; an item with fewer words is one window.
@@ -79,7 +79,7 @@ def _sorts_before(rows: np.ndarray, windows: np.ndarray, lengths: np.ndarray, or
     return np.where(unequal[line, first], rows[line, first] < windows[line, first], or_equal)
 
 
-def _bound(stream: np.ndarray, suffixes: np.ndarray, tests: TestSuffixes, after_equal: bool) -> np.ndarray:
+def _bound(stream: np.ndarray, suffixes: np.ndarray, tests: ItemSuffixes, after_equal: bool) -> np.ndarray:
     """Binary search of all test windows in the suffix array at once."""
     low, high = np.zeros(len(tests.windows), np.int64), np.full(len(tests.windows), len(suffixes), np.int64)
     open_ = np.flatnonzero(low < high)
@@ -93,7 +93,7 @@ def _bound(stream: np.ndarray, suffixes: np.ndarray, tests: TestSuffixes, after_
     return low
 
 
-def _occurrences(words: Words, tests: TestSuffixes) -> tuple[np.ndarray, ...]:
+def _occurrences(words: Words, tests: ItemSuffixes) -> tuple[np.ndarray, ...]:
     """Document, word position, item, item position and length of each occurrence of a window."""
     n_docs = len(words.first) - 1
     # A zero after each document ends its suffixes; no word hashes to zero in practice.
@@ -128,7 +128,7 @@ def _longest(doc, doc_word, item, item_word, length) -> tuple[np.ndarray, ...]:
     return doc[first], doc_word[first], item[first], item_word[first], doc_word[last] - doc_word[first] + length[last]
 
 
-def matches_in(text: pa.Array, tests: TestSuffixes) -> tuple[pa.Array, np.ndarray]:
+def matches_in(text: pa.Array, tests: ItemSuffixes) -> tuple[pa.Array, np.ndarray]:
     """For each text, its longest matches with the test items, and its number of words."""
     parts, counts = [], []
     for low, high in pieces(text, SHARD_BYTES):
@@ -148,23 +148,21 @@ def matches_in(text: pa.Array, tests: TestSuffixes) -> tuple[pa.Array, np.ndarra
     return pa.concat_arrays(parts), np.concatenate(counts)
 
 
-def _item_blocks(items: DataFrame, item_key: str, text: str, size: int) -> Iterator[TestSuffixes]:
+def _item_blocks(items: DataFrame, item_key: str, text: str, size: int) -> Iterator[ItemSuffixes]:
     """The test items in blocks of bounded size, dealt by the hash of their text."""
     items = items.select(F.col(item_key).cast("string").alias("item_id"), F.col(text).alias("text")).where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + 2 * total // ITEM_BLOCK_BYTES if total > ITEM_BLOCK_BYTES else 1
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).collect()
-        yield TestSuffixes([r.item_id for r in rows], [r.text for r in rows], size)
+        yield ItemSuffixes([r.item_id for r in rows], [r.text for r in rows], size)
 
 
-def _searcher(tests) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _searcher(tests, text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, n_words = matches_in(batch.column("text"), tests.value)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("text"), pa.array(n_words, pa.int64()), found], ["doc", "text", "n_words", "found"]
-            )
+            found, n_words = matches_in(batch.column("doc").field("row").field(text), tests.value)
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(n_words, pa.int64()), found], ["doc", "n_words", "found"])
 
     return search
 
@@ -183,12 +181,12 @@ def find_benchmark_matches(
     """
     spark = docs.sparkSession
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    out = docs.select(F.struct(row, F.array().cast(MATCHES_TYPE).alias("matches")).alias("doc"), F.col(text).alias("text"))
-    schema = out.select("doc", "text", F.lit(0).cast("bigint").alias("n_words"), F.lit(None).cast(MATCHES_TYPE).alias("found")).schema
+    out = docs.select(F.struct(row, F.array().cast(MATCHES_TYPE).alias("matches")).alias("doc"))
+    schema = out.select("doc", F.lit(0).cast("bigint").alias("n_words"), F.lit(None).cast(MATCHES_TYPE).alias("found")).schema
     for tests in _item_blocks(items, item_key, item_text, window):
-        found = out.select("doc", "text").mapInArrow(_searcher(spark.sparkContext.broadcast(tests)), schema)
+        found = out.select("doc").mapInArrow(_searcher(spark.sparkContext.broadcast(tests), text), schema)
         matches = F.concat("doc.matches", "found").alias("matches")
-        out = found.select(F.struct("doc.row", matches).alias("doc"), "text", "n_words")
+        out = found.select(F.struct("doc.row", matches).alias("doc"), "n_words")
     return out.select(F.col("doc.row").alias("doc"), "n_words", "doc.matches")
 
 

@@ -32,7 +32,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+
 WORD_END = "</w>"
 # A word's last character counts as another one than elsewhere; it is moved up by this much.
 _LAST = 0x10000
-_MAX_PAIRS = 2_000_000
+_MAX_PAIRS = 200_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -50,8 +50,8 @@ def _marked(token: str) -> str:
     return token
 
 
-class BytePairCodec(WordCache):
-    """Encoder and decoder for a vocabulary file with byte-level tokens and word ends."""
+class BytePairEncoder(WordCache):
+    """Encoder for a vocabulary file with byte-level tokens and word ends."""
 
     def __init__(self, vocabulary_json: str):
         spec = json.loads(vocabulary_json)
@@ -73,10 +73,6 @@ class BytePairCodec(WordCache):
             self.rank[pair] = rank
             self.parts.setdefault(vocabulary[left + right], (rank, *pair))
         self.pairs: dict[tuple[int, int], bool] = {}
-        texts = {i: token for token, i in (vocabulary | added).items()}
-        joined = [(texts.get(i, "") + " ").encode() for i in range(max(texts) + 1)]
-        self.token_bytes = np.frombuffer(b"".join(joined), np.uint8)
-        self.token_first = np.cumsum([0, *map(len, joined)])
 
     def _edge(self, token: int, side: int) -> Iterator[tuple[int, float]]:
         """The tokens that stand at one edge while ``token`` is built, each with the rank of the merge that ends it."""
@@ -132,6 +128,17 @@ class BytePairCodec(WordCache):
             characters = "".join(self.characters[b] for b in word.encode())
             yield from self.encode_word(characters[:-1] + chr(ord(characters[-1]) + _LAST))
 
+
+class TokenDecoder:
+    """The texts of all tokens in one byte array, each followed by a space, with an offset per id."""
+
+    def __init__(self, vocabulary_json: str):
+        spec = json.loads(vocabulary_json)
+        texts = {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        joined = [(texts.get(i, "") + " ").encode() for i in range(max(texts) + 1)]
+        self.token_bytes = np.frombuffer(b"".join(joined), np.uint8)
+        self.token_first = np.cumsum([0, *map(len, joined)])
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' texts, word ends included, joined by single spaces, in UTF-8."""
         if not len(ids):
@@ -141,23 +148,29 @@ class BytePairCodec(WordCache):
         return self.token_bytes[np.arange(end[-1]) + np.repeat(first - end + length, length)][:-1].tobytes()
 
 
-@lru_cache(maxsize=2)
-def codec(vocabulary_json: str) -> BytePairCodec:
-    """One codec per Python worker, kept with its known words from task to task."""
-    return BytePairCodec(vocabulary_json)
+@lru_cache(maxsize=1)
+def encoder(vocabulary_json: str) -> BytePairEncoder:
+    """One encoder per Python worker, kept with its known words from task to task."""
+    return BytePairEncoder(vocabulary_json)
+
+
+@lru_cache(maxsize=1)
+def decoder(vocabulary_json: str) -> TokenDecoder:
+    return TokenDecoder(vocabulary_json)
 
 
 def encode_texts(docs: DataFrame, vocabulary_json: str, text: str = "text") -> DataFrame:
-    """Each document (``doc``, a struct of all its columns) with its token ids.
+    """The token ids of each document, with ``doc``, a struct of its other columns.
 
     ``ids`` holds little-endian unsigned 32-bit integers. Null and empty texts have no ids.
     Texts are encoded whole, whatever their length.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("ids"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text] or [F.lit(None).cast("string").alias("none")]
+    rows = docs.select(F.struct(*others).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("ids"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(vocabulary.value)
+        own = encoder(vocabulary.value)
         for batch in batches:
             for low, high in pieces(batch.column("ids")):
                 part = batch.slice(low, high - low)
@@ -173,7 +186,7 @@ def decode_ids(encoded: DataFrame, vocabulary_json: str) -> DataFrame:
     rows = encoded.select(F.struct(*[F.col(f"`{c}`") for c in encoded.columns]).alias("row"), F.col("ids").alias("decoded"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(vocabulary.value)
+        own = decoder(vocabulary.value)
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revscope.llm import benchmark_leaks, bpe, licence_scan, near_duplicates, quality_ranking, repeated_passages, secrets, url_filter, vector_search
 from revscope.llm.token_files import TokenFiles
 from revscope.llm.url_filter import Rule
-from revscope.session import run_folder
+from revscope.session import run_folder, share_package
 from revscope.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -29,6 +29,12 @@ BLOCKED_DOMAINS = [
 ]
 
 
+def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder, for jobs whose tasks run this package's Python code."""
+    share_package(spark)
+    return read_table(spark, data_dir, name)
+
+
 def read_vocabulary(folder: str | None = None) -> str:
     """The vocabulary file of the token jobs, from ``folder`` or else the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
@@ -37,7 +43,8 @@ def read_vocabulary(folder: str | None = None) -> str:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of ten words or more from ``benchmark``, and of which items."""
-    found = benchmark_leaks.find_benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = benchmark_leaks.find_benchmark_matches(docs, corpus_table(spark, data_dir, "benchmark"))
     items = F.array_sort(F.array_distinct(F.filter(F.transform("matches", lambda m: m.item_id), lambda i: i.isNotNull())))
     n_hit = benchmark_leaks.hit_words("matches")
     return found.select(
@@ -52,19 +59,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that repeat a passage of 13 words or more of an earlier document, and a digest of the rest."""
-    kept = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    kept = repeated_passages.remove_repeated_passages(corpus_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document is in, by sets of four-word shingles, and the one that stays."""
-    found = near_duplicates.near_duplicate_components(read_table(spark, data_dir, "documents"), shingle_words=4)
+    found = near_duplicates.near_duplicate_components(corpus_table(spark, data_dir, "documents"), shingle_words=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents to files, then look each document up and read it back."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = corpus_table(spark, data_dir, "documents")
     files = TokenFiles.write(docs, run_folder(spark, "token-files"), read_vocabulary(), END_ID)
     return files.read(docs.select("doc_id").distinct()).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -72,7 +79,7 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's token ids, and a digest of the text they decode to."""
     vocabulary = read_vocabulary()
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    encoded = bpe.encode_texts(corpus_table(spark, data_dir, "documents"), vocabulary)
     decoded = bpe.decode_ids(encoded.select("doc.doc_id", "ids"), vocabulary)
     return decoded.select(
         "doc_id",
@@ -84,7 +91,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document: how many of each pattern, a digest of the pattern matches, and all places found."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = corpus_table(spark, data_dir, "documents")
     found = secrets.find_secrets(docs, secrets.train_on_documents(docs))
     by_pattern = F.filter("secrets", lambda s: s.kind != secrets.LEARNT)
     count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
@@ -99,26 +106,26 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document, learnt without the labels of the held-out third."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = quality_ranking.train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    model = quality_ranking.train_quality_model(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
     scored = quality_ranking.score_quality(docs, model).select("doc.doc_id", "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
-    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = corpus_table(spark, data_dir, "embeddings")
     return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), neighbours=20)
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path and verdict of each page, by ``URL_RULES`` and then by ``BLOCKED_DOMAINS``."""
     blocked = spark.range(1).select(F.explode(F.array(*map(F.lit, BLOCKED_DOMAINS))).alias("domain"))
-    return url_filter.judge_pages(read_table(spark, data_dir, "pages"), blocked, URL_RULES)
+    return url_filter.judge_pages(corpus_table(spark, data_dir, "pages"), blocked, URL_RULES)
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document is under or holds the text of, comma-joined."""
-    found = licence_scan.scan_licences(read_table(spark, data_dir, "documents"))
+    found = licence_scan.scan_licences(corpus_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.array_join("licences", ",").alias("licences"), F.size("licences").alias("n_licences"))

@@ -14,7 +14,7 @@ anchors, so documents that share a passage meet on its anchors.
 Documents are grouped by a hash of their id into blocks of bounded text. A block
 sends each key once, with its smallest document, so a passage that a third of
 all documents hold costs one row per block and never meets in one group of all
-its documents.
+its documents. Passages are compared by 64-bit hashes of their words.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-MAX_WORDS = 600_000
+MAX_WORDS = 250_000
 
 
 class WordCache(dict):

@@ -26,9 +26,9 @@ def test_each_stage_takes_effect(spark, odd_dir, scratch):
     assert len(ids["benchmark leaks"]) < len(ids["near duplicates"])
     assert sorted(ids["secrets"]) == sorted(ids["benchmark leaks"]) == sorted(ids["tokens"])
     assert not any(secrets.pattern_spans(r.text or "") for r in tables["secrets"])
-    codec, texts = bpe.BytePairCodec(read_vocabulary()), {r.doc_id: r.text for r in tables["secrets"]}
+    encoder, texts = bpe.BytePairEncoder(read_vocabulary()), {r.doc_id: r.text for r in tables["secrets"]}
     for row in tables["tokens"][:100]:
-        assert bytes(row.ids) == codec.encode(texts[row.doc_id] or "") and row.n_tokens == len(np.frombuffer(row.ids, "<u4"))
+        assert bytes(row.ids) == encoder.encode(texts[row.doc_id] or "") and row.n_tokens == len(np.frombuffer(row.ids, "<u4"))
 
 
 def test_empty_table(spark, odd_dir):

@@ -27,7 +27,7 @@ def odd_texts(n):
     return ["".join(rng.choice(PIECES) for _ in range(rng.randrange(50))) for _ in range(n)]
 
 
-@pytest.mark.parametrize("encoder", [bpe.BytePairCodec, token_files.LibraryEncoder])
+@pytest.mark.parametrize("encoder", [bpe.BytePairEncoder, token_files.LibraryEncoder])
 def test_encodes_as_the_library_does(library, encoder):
     own = encoder(corpus_jobs.read_vocabulary())
     for text in odd_texts(3000):
