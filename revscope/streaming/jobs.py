@@ -152,11 +152,14 @@ def daily_category_ratings(spark: SparkSession, landing_dir: str, work_dir: str,
     write_late = batch_writer(late_out)
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        # Both outputs read the batch, so it is kept while they are written.
+        batch.persist()
         write_late(batch.where(~F.col("_on_time")).drop("_on_time"), batch_id)
         daily = batch.where(F.col("_on_time")).groupBy("product_category", "review_date").agg(
             F.count("*").alias("n_reviews"), F.sum("star_rating").cast("long").alias("rating_sum")
         )
         table.add(daily, batch_id)
+        batch.unpersist()
 
     run_available(counted.writeStream.foreachBatch(route), _path(work_dir, "checkpoints/daily_category_ratings"))
     daily = table.current().withColumn("mean_rating", F.col("rating_sum") / F.col("n_reviews"))
