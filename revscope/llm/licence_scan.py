@@ -8,42 +8,66 @@ each of its lines, for notices within other text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.llm.licence_texts import KNOWN_TEXTS
 
-# Spellings that licence guidelines treat as equal.
+# Spellings that licence guidelines treat as equal, after punctuation has become spaces.
 SPELLINGS = [
-    ("licen[cs]e(d?)", "license$1"),
-    ("sub licens", "sublicens"),
-    ("acknowledgement", "acknowledgment"),
-    ("copyright owner", "copyright holder"),
-    ("non ?infringement", "noninfringement"),
-    ("non commercial", "noncommercial"),
-    ("per cent", "percent"),
-    ("whilst", "while"),
-    ("https", "http"),
+    (b"licence", b"license"),
+    (b"sub license", b"sublicense"),
+    (b"acknowledgement", b"acknowledgment"),
+    (b"copyright owner", b"copyright holder"),
+    (b"non infringement", b"noninfringement"),
+    (b"non commercial", b"noncommercial"),
+    (b"per cent", b"percent"),
+    (b"whilst", b"while"),
+    (b"https", b"http"),
 ]
+# A line that names a holder or year of copyright.
+_COPYRIGHT_LINE = re.compile(r"^[^a-z\n]*(copyright|\(c\)|©)[^\n]*(\d{4}|<year>|\(c\)|©)[^\n]*$", re.MULTILINE)
+_TYPOGRAPHIC = "“”‘’«»–—…•·"
+_SPACES = bytes(b if b >= 128 or chr(b).isalnum() or b == 10 else 32 for b in range(256))
+
+
+def _one_spelling(text: bytes) -> bytes:
+    for written, spelling in SPELLINGS:
+        text = text.replace(written, spelling)
+    return text
+
+
+def canonical(text: str) -> tuple[bytes, list[bytes]]:
+    """The canonical form of a whole text, and of each of its lines that is not empty.
+
+    Lower case, single spaces for punctuation and line breaks, no copyright lines, one spelling.
+    """
+    text = text.lower().replace("&", " and ")
+    if "copyright" in text or "(c)" in text or "©" in text:
+        text = _COPYRIGHT_LINE.sub("", text)
+    for sign in _TYPOGRAPHIC:
+        text = text.replace(sign, " ")
+    lines = [line for raw in text.encode().translate(_SPACES).split(b"\n") if (line := b" ".join(raw.split()))]
+    return _one_spelling(b" ".join(lines)), _one_spelling(b"\n".join(lines)).split(b"\n")
 
 
-def canonical(text: Column) -> Column:
-    """Lower case, with words parted by one space and lines by a newline, without copyright lines and in one spelling."""
-    text = F.regexp_replace(F.lower(text), "&", " and ")
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*(\d{4}|<year>|\(c\)|©)[^\n]*$", "")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    text = F.regexp_replace(text, r" ?\n[ \n]*", "\n")
-    for pattern, spelling in SPELLINGS:
-        text = F.regexp_replace(text, rf"\b{pattern}", spelling)
-    return F.btrim(text, F.lit(" \n"))
+def digests(text: str) -> set[bytes]:
+    """Digests of the whole text and of each of its lines."""
+    whole, lines = canonical(text)
+    return {sha256(unit).digest() for unit in {whole, *lines} if unit}
 
 
-def digests(text: str) -> Column:
-    """Digests of the whole text and of each of its lines. Line breaks do not count in the whole."""
-    own = canonical(F.coalesce(F.col(text), F.lit("")))
-    whole = F.array(F.regexp_replace(own, "\n", " "))
-    units = F.filter(F.array_distinct(F.concat(whole, F.split(own, "\n"))), lambda u: u != "")
-    return F.transform(units, lambda u: F.sha2(u, 256))
+def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low in range(0, batch.num_rows, 512):
+            part = batch.slice(low, 512)
+            found = [list(digests(text.as_py() or "")) for text in part.column("text")]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.list_(pa.binary()))], ["doc_id", "digests"])
 
 
 def scan_licences(docs: DataFrame, known: list[tuple[str, str]] = KNOWN_TEXTS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -52,12 +76,11 @@ def scan_licences(docs: DataFrame, known: list[tuple[str, str]] = KNOWN_TEXTS, k
     Documents without licence, and null or empty texts, have an empty array. Rows with the same
     id count as one document; rows without id are left out.
     """
-    spark = docs.sparkSession
-    texts = spark.createDataFrame(known, "licence string, text string")
     # One digest for each whole known text: the table is as small as the list it comes from.
-    table = texts.select("licence", F.element_at(digests("text"), 1).alias("digest")).distinct()
+    table = docs.sparkSession.createDataFrame([(licence, sha256(canonical(t)[0]).digest()) for licence, t in known], "licence string, digest binary")
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    found = rows.select("doc_id", F.explode(digests("text")).alias("digest")).join(F.broadcast(table), "digest")
+    schema = rows.select("doc_id", F.lit(None).cast("array<binary>").alias("digests")).schema
+    found = rows.mapInArrow(_digest_batches, schema).select("doc_id", F.explode("digests").alias("digest")).join(F.broadcast(table.distinct()), "digest")
     licences = found.groupBy("doc_id").agg(F.array_sort(F.collect_set("licence")).alias("licences"))
     none = F.array().cast("array<string>")
     return rows.select("doc_id").distinct().join(licences, "doc_id", "left").select("doc_id", F.coalesce("licences", none).alias("licences"))
