@@ -206,7 +206,8 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     Two documents are linked if 100 * common shingles >= ``min_percent`` * all their shingles.
     Words are what stands between ASCII white space, with A-Z lower-cased. Returns doc_id,
     n_shingles and component_id. Null, empty and blank texts have no shingles and no links.
-    Rows without id are left out; rows with the same id are linked as one document.
+    Rows without id are left out; rows with the same id are one document, linked to
+    whatever one of its texts is linked to.
     ``min_percent`` may be 80 or more, which the number of bands is chosen for.
     """
     docs = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("doc_id is not null")
@@ -214,7 +215,7 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     digest = ["digest_1", "digest_2", "n_shingles"]
     classes = signed.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
     sets = signed.join(classes, digest).select("doc_id", "first_id", "bands", "bits")
-    firsts = sets.where("doc_id = first_id").dropDuplicates(["doc_id"])
+    firsts = sets.where("doc_id = first_id").dropDuplicates(["doc_id", "bits"])
 
     buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = buckets.groupBy("bucket").count().where("count > 1")
@@ -224,7 +225,7 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     likely = _in_blocks(members, "bucket", blocks, n_tasks).groupBy("task").applyInArrow(_likely_links, "a bigint, b bigint")
     clusters = connected_components(likely).select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"))
 
-    texts = docs.join(clusters, "doc_id").dropDuplicates(["doc_id"])
+    texts = docs.join(clusters, "doc_id").distinct()
     load = texts.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
     blocks = F.ceil(F.greatest(F.col("n") / CLUSTER_BLOCK_DOCS, F.col("bytes") / CLUSTER_BLOCK_BYTES))
     tasks = _in_blocks(texts.join(load, "cluster"), "cluster", blocks, n_tasks).select("task", "cluster", "doc_id", "text")

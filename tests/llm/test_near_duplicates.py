@@ -85,6 +85,13 @@ def test_dropping_keeps_the_first_and_all_columns(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_link_as_one_document(spark):
+    one, other = (" ".join(f"{c}{i}" for i in range(80)) for c in "ab")
+    rows = [(5, one), (5, other), (5, one), (2, one + " end"), (9, other + " end"), (7, "alone")]
+    got = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(2, 2), (5, 2), (5, 2), (5, 2), (7, 7), (9, 2)]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (103, 101), (7, 7)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
