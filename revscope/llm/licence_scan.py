@@ -1,7 +1,7 @@
 """Recognising licence texts by the digest of their canonical form.
 
-Texts that differ only in case, punctuation, spacing, copyright lines or accepted
-spellings have the same canonical form and so the same digest, which is joined to
+Texts that differ only in case, punctuation, spacing, title, copyright lines or
+accepted spellings have the same canonical form and so the same digest, which is joined to
 the digests of known texts. The whole document is compared, for licence files, and
 each of its lines, for notices within other text.
 """
@@ -32,6 +32,9 @@ SPELLINGS = [
 ]
 # A line that names a holder or year of copyright.
 _COPYRIGHT_LINE = re.compile(r"^[^a-z\n]*(copyright|\(c\)|©)[^\n]*(\d{4}|<year>|\(c\)|©)[^\n]*$", re.MULTILINE)
+# Titles that copies of short licences have or not, after punctuation has become spaces.
+_TITLE = re.compile(rb"(the )?(mit|isc|(new |modified |revised |simplified )?(\d clause )?bsd( \d clause)?( new or revised| new| revised| modified| simplified)?) licen[cs]e( mit| isc| iscl| expat| x11)?")
+_RESERVED = b"all rights reserved"
 _TYPOGRAPHIC = "“”‘’«»–—…•·"
 _SPACES = bytes(b if b >= 128 or chr(b).isalnum() or b == 10 else 32 for b in range(256))
 
@@ -46,6 +49,7 @@ def canonical(text: str) -> tuple[bytes, list[bytes]]:
     """The canonical form of a whole text, and of each of its lines that is not empty.
 
     Lower case, single spaces for punctuation and line breaks, no copyright lines, one spelling.
+    The whole text is without title and lines that only reserve all rights.
     """
     text = text.lower().replace("&", " and ")
     if "copyright" in text or "(c)" in text or "©" in text:
@@ -53,7 +57,10 @@ def canonical(text: str) -> tuple[bytes, list[bytes]]:
     for sign in _TYPOGRAPHIC:
         text = text.replace(sign, " ")
     lines = [line for raw in text.encode().translate(_SPACES).split(b"\n") if (line := b" ".join(raw.split()))]
-    return _one_spelling(b" ".join(lines)), _one_spelling(b"\n".join(lines)).split(b"\n")
+    body = [line for line in lines if line != _RESERVED]
+    if body and _TITLE.fullmatch(body[0]):
+        del body[0]
+    return _one_spelling(b" ".join(body)), _one_spelling(b"\n".join(lines)).split(b"\n")
 
 
 def digests(text: str) -> set[bytes]:

@@ -1,4 +1,9 @@
-"""Texts of common software licences and the notices that refer to licences, as published, by SPDX id."""
+"""Texts of common software licences and the notices that refer to licences, as published, by SPDX id.
+
+Longer texts are files of the folder ``licences``, named by their id.
+"""
+
+from importlib.resources import files
 
 MIT = """MIT License
 
@@ -37,7 +42,17 @@ _BSD_END = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def _published() -> list[tuple[str, str]]:
+    """The texts of the folder, and those with advice on their use after the terms also without it."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in sorted(files(__package__).joinpath("licences").iterdir(), key=lambda f: f.name)]
+    return texts + [(licence, text[: text.index(_TERMS_END)] + end) for licence, text in texts if _TERMS_END in text for end in ("", _TERMS_END)]
+
+
 KNOWN_TEXTS = [
+    *_published(),
     ("MIT", MIT),
     ("ISC", ISC),
     ("BSD-2-Clause", _BSD_START + _BSD_END),
