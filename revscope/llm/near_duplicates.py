@@ -238,9 +238,17 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, with all its columns.
+    """The row with the smallest id of each group of near duplicates, with all its columns.
 
-    Documents without text or id are linked with nothing and stay.
+    Every row is compared for itself, also if it repeats an id or has none, so different texts under
+    one id all stay. Rows without id come after all others. Rows without words are linked with nothing,
+    and one of them stays for each id, and all without id.
     """
-    found = near_duplicate_components(docs, key, text).where("doc_id != component_id").select(F.col("doc_id").alias(key))
-    return docs.join(found, key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    order = [F.col(f"`{key}`").asc_nulls_last(), F.xxhash64(F.col(f"`{text}`"))]
+    # Numbers in the order of ids; saved, as a repeated task could deal them differently.
+    rows = materialize(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()))
+    found = near_duplicate_components(rows, "_row", text).withColumnRenamed("doc_id", "_row")
+    wordless = found.where("n_shingles = 0").join(rows.select("_row", F.col(f"`{key}`").alias("id")), "_row").where("id is not null")
+    repeated = wordless.withColumn("first", F.min("_row").over(Window.partitionBy("id"))).where("_row != first")
+    dropped = found.where("_row != component_id").select("_row").unionByName(repeated.select("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -81,10 +81,18 @@ def test_dropping_keeps_the_first_and_all_columns(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(2, text, "b"), (1, text + " end", "a"), (None, text, "c"), (3, None, None), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, bits string")
-    assert sorted(r.bits or "" for r in near_duplicates.drop_near_duplicates(docs).collect()) == ["", "", "a", "c"]
+    assert sorted(r.bits or "" for r in near_duplicates.drop_near_duplicates(docs).collect()) == ["", "", "a"]
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_delivered_twice_stay_once(spark):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(80)) for c in "abc")
+    batch = [(1, one), (2, other), (3, None), (None, third), (2, third + " end"), (4, one + " end")]
+    docs = spark.createDataFrame(batch + batch, "doc_id long, text string")
+    got = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.text or "") for r in got) == [(1, one), (2, other), (2, third + " end"), (3, "")]
+
+
 def test_texts_under_one_id_link_as_one_document(spark):
     one, other = (" ".join(f"{c}{i}" for i in range(80)) for c in "ab")
     rows = [(5, one), (5, other), (5, one), (2, one + " end"), (9, other + " end"), (7, "alone")]
