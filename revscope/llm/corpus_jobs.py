@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import benchmark_leaks, bpe, licence_scan, near_duplicates, quality_ranking, repeated_passages, secrets, url_filter, vector_search
+from revscope.llm import benchmark_leaks, bpe, exact_search, licence_scan, near_duplicates, quality_ranking, repeated_passages, secrets, url_filter, vector_search
 from revscope.llm.token_files import TokenFiles
 from revscope.llm.url_filter import Rule
 from revscope.session import run_folder, share_package
@@ -119,6 +119,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), neighbours=20)
 
 
+def exact_embedding_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth embedding with all others."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    return exact_search.exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path and verdict of each page, by ``URL_RULES`` and then by ``BLOCKED_DOMAINS``."""
     blocked = spark.range(1).select(F.explode(F.array(*map(F.lit, BLOCKED_DOMAINS))).alias("domain"))
