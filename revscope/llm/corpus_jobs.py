@@ -19,6 +19,8 @@ from revscope.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+# The values that tell one version of a document from another.
+DOCUMENT_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
 # Path rules for pages; the longest that fits decides.
 URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
 # Sites of advertising, gambling and the like, whose pages are not wanted in a corpus.
