@@ -5,6 +5,10 @@ looks up every suffix of the test items by binary search. All documents that
 hold a passage then stand next to each other, so each occurrence is found with
 its place. A document stays in one row throughout and nothing is shuffled.
 
+Every place of a document counts once, however many items hold the passage; the
+items are then looked up for the different passages of a document. Repetitive texts
+and an instruction that thousands of items share so take no more room than others.
+
 Test items are sent to the tasks in blocks of at most ``ITEM_BLOCK_BYTES`` of
 text; a larger benchmark takes several passes over the documents.
 """
@@ -24,6 +28,8 @@ WINDOW_WORDS = 10
 ITEM_BLOCK_BYTES = 32 << 20
 SHARD_BYTES = 16 << 20
 MATCHES_TYPE = "array<struct<item_id:string,item_word:int,doc_word:int,n_words:int>>"
+# Item ids in one batch that a task returns.
+BATCH_ITEMS = 1 << 20
 _MATCH = pa.struct([("item_id", pa.string()), ("item_word", pa.int32()), ("doc_word", pa.int32()), ("n_words", pa.int32())])
 
 
@@ -31,7 +37,8 @@ class ItemSuffixes:
     """The suffixes of test items that start a window, cut to the window's length.
 
     A window is ``size`` consecutive words of an item; an item with fewer words is one window.
-    Equal windows are looked up once; ``places`` lists each window's items and positions.
+    Equal windows are looked up once. ``item`` and ``offset`` are a window's place in the longest
+    item that holds it; all its items stand in ``holders`` from ``holder_first`` on.
     """
 
     def __init__(self, item_ids: list[str | None], texts: list[str | None], size: int):
@@ -47,15 +54,28 @@ class ItemSuffixes:
         rows[np.arange(size) >= length[item][:, None]] = 0
         self.size = size
         self.windows, group = np.unique(rows, axis=0, return_inverse=True)
-        order = np.argsort(group.ravel(), kind="stable")
-        self.place_first = np.searchsorted(group.ravel()[order], np.arange(len(self.windows) + 1))
-        self.place_item, self.place_offset = item[order], offset[order]
+        group = group.ravel()
+        order = np.lexsort([offset, item, -counts[item], group])
+        first = order[np.searchsorted(group[order], np.arange(len(self.windows)))]
+        self.item, self.offset = item[first], offset[first]
+        held = np.unique(group * len(texts) + item)
+        self.holders = held % max(1, len(texts))
+        self.holder_first = np.searchsorted(held, np.arange(len(self.windows) + 1) * len(texts))
         self.item_ids = np.array(item_ids, dtype=object)
         self.lengths = (self.windows != 0).sum(axis=1)
         pairs = self.windows[self.lengths > 1]
         self.starts = np.unique(ngrams(pairs[:, :2].ravel(), 2)[::2]) if len(pairs) else np.zeros(0, np.uint64)
         self.single = np.unique(self.windows[self.lengths == 1][:, 0])
 
+    def items_with(self, windows: np.ndarray) -> np.ndarray:
+        """The items that hold any of these windows."""
+        held = np.zeros(len(self.item_ids), bool)
+        step = 1 + BATCH_ITEMS // (1 + len(held))
+        for low in range(0, len(windows), step):
+            first, n = self.holder_first[windows[low : low + step]], np.diff(self.holder_first)[windows[low : low + step]]
+            held[self.holders[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]] = True
+        return np.flatnonzero(held)
+
 
 def _member(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     """Which values occur in the sorted array ``among``; a bit table rules out most before the search."""
@@ -94,7 +114,7 @@ def _bound(stream: np.ndarray, suffixes: np.ndarray, tests: ItemSuffixes, after_
 
 
 def _occurrences(words: Words, tests: ItemSuffixes) -> tuple[np.ndarray, ...]:
-    """Document, word position, item, item position and length of each occurrence of a window."""
+    """Document, word position and number of the window, for each place where one occurs."""
     n_docs = len(words.first) - 1
     # A zero after each document ends its suffixes; no word hashes to zero in practice.
     stream = np.zeros(len(words.hashes) + n_docs + tests.size, np.uint64)
@@ -107,18 +127,16 @@ def _occurrences(words: Words, tests: ItemSuffixes) -> tuple[np.ndarray, ...]:
     suffixes = place[useful]
     suffixes = suffixes[np.lexsort([stream[suffixes + i] for i in reversed(range(tests.size))])]
     low, high = _bound(stream, suffixes, tests, False), _bound(stream, suffixes, tests, True)
-    n_found, n_places = high - low, np.diff(tests.place_first)
-    window = np.repeat(np.arange(len(n_found)), n_found * n_places)
-    nth = np.arange(len(window)) - np.repeat(np.cumsum(n_found * n_places) - n_found * n_places, n_found * n_places)
-    found = suffixes[low[window] + nth // n_places[window]]
-    test_place = tests.place_first[window] + nth % n_places[window]
+    window = np.repeat(np.arange(len(low)), high - low)
+    found = suffixes[np.arange(len(window)) + np.repeat(low - np.cumsum(high - low) + high - low, high - low)]
     first_place = words.first[:-1] + np.arange(n_docs)
     doc = np.searchsorted(first_place, found, side="right") - 1
-    return doc, found - first_place[doc], tests.place_item[test_place], tests.place_offset[test_place], tests.lengths[window]
+    return doc, found - first_place[doc], window
 
 
-def _longest(doc, doc_word, item, item_word, length) -> tuple[np.ndarray, ...]:
+def _longest(doc: np.ndarray, doc_word: np.ndarray, window: np.ndarray, tests: ItemSuffixes) -> tuple[np.ndarray, ...]:
     """Merge windows that continue each other in both texts into the longest verbatim matches."""
+    item, item_word, length = tests.item[window], tests.offset[window], tests.lengths[window]
     order = np.lexsort([doc_word, doc_word - item_word, item, doc])
     doc, doc_word, item, item_word, length = (x[order] for x in (doc, doc_word, item, item_word, length))
     new = np.ones(len(doc), bool)
@@ -128,24 +146,44 @@ def _longest(doc, doc_word, item, item_word, length) -> tuple[np.ndarray, ...]:
     return doc[first], doc_word[first], item[first], item_word[first], doc_word[last] - doc_word[first] + length[last]
 
 
-def matches_in(text: pa.Array, tests: ItemSuffixes) -> tuple[pa.Array, np.ndarray]:
-    """For each text, its longest matches with the test items, and its number of words."""
-    parts, counts = [], []
+def _items_per_doc(doc: np.ndarray, window: np.ndarray, n_docs: int, tests: ItemSuffixes) -> list[np.ndarray]:
+    """The items that each document holds windows of; documents with the same windows share one array."""
+    pairs = np.unique(doc * len(tests.windows) + window)
+    first = np.searchsorted(pairs, np.arange(n_docs + 1) * len(tests.windows))
+    known = {b"": np.zeros(0, np.int64)}
+    out = []
+    for low, high in zip(first[:-1], first[1:]):
+        windows = pairs[low:high] % max(1, len(tests.windows))
+        if (key := windows.tobytes()) not in known:
+            known[key] = tests.items_with(windows)
+        out.append(known[key])
+    return out
+
+
+def matches_in(text: pa.Array, tests: ItemSuffixes) -> Iterator[tuple[int, np.ndarray, pa.Array, pa.Array]]:
+    """Matches with the test items, for some texts at a time.
+
+    Yields how many texts come next, and for each of them its number of words, its longest matches and
+    the ids of all items it holds a window of.
+    """
     for low, high in pieces(text, SHARD_BYTES):
         shard = [split_words(text.slice(a + low, b - a), ALPHANUMERIC_LOWER) for a, b in pieces(text.slice(low, high - low))]
         n_words = np.concatenate([w.counts() for w in shard])
         none = np.zeros(0, np.int64)
         words = Words(np.concatenate([w.hashes for w in shard]), np.concatenate([[0], np.cumsum(n_words)]), none, none, none)
-        doc, doc_word, item, item_word, length = _longest(*_occurrences(words, tests))
+        occurrences = _occurrences(words, tests)
+        doc, doc_word, item, item_word, length = _longest(*occurrences, tests)
         values = pa.StructArray.from_arrays(
             [pa.array(tests.item_ids[item], pa.string()), *(pa.array(x.astype(np.int32)) for x in (item_word, doc_word, length))],
             fields=list(_MATCH),
         )
-        parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(n_words) + 1)).astype(np.int32)), values))
-        counts.append(n_words)
-    if not parts:
-        return pa.array([], pa.list_(_MATCH)), np.zeros(0, np.int64)
-    return pa.concat_arrays(parts), np.concatenate(counts)
+        matches = pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(n_words) + 1)).astype(np.int32)), values)
+        items = _items_per_doc(occurrences[0], occurrences[2], len(n_words), tests)
+        part = np.cumsum([len(i) for i in items]) // BATCH_ITEMS
+        for rows in np.split(np.arange(len(items)), np.flatnonzero(np.diff(part)) + 1):
+            ends = np.cumsum([0] + [len(items[r]) for r in rows]).astype(np.int32)
+            ids = pa.array(tests.item_ids[np.concatenate([items[r] for r in rows])], pa.string())
+            yield len(rows), n_words[rows], matches.slice(rows[0], len(rows)), pa.ListArray.from_arrays(pa.array(ends), ids)
 
 
 def _item_blocks(items: DataFrame, item_key: str, text: str, size: int) -> Iterator[ItemSuffixes]:
@@ -161,8 +199,10 @@ def _item_blocks(items: DataFrame, item_key: str, text: str, size: int) -> Itera
 def _searcher(tests, text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, n_words = matches_in(batch.column("doc").field("row").field(text), tests.value)
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(n_words, pa.int64()), found], ["doc", "n_words", "found"])
+            doc, row = batch.column("doc"), 0
+            for n_rows, n_words, found, items in matches_in(doc.field("row").field(text), tests.value):
+                yield pa.RecordBatch.from_arrays([doc.slice(row, n_rows), pa.array(n_words, pa.int64()), found, items], ["doc", "n_words", "found", "found_items"])
+                row += n_rows
 
     return search
 
@@ -172,22 +212,26 @@ def find_benchmark_matches(
 ) -> DataFrame:
     """Each document with its word count and its longest verbatim matches with benchmark items.
 
-    Returns ``doc`` (a struct of all input columns, whatever their names), ``n_words`` and
-    ``matches``, an array of (item_id, item_word, doc_word, n_words) of at least ``window`` words,
-    or of the whole item if that is shorter. Words are runs of letters, digits and non-ASCII
+    Returns ``doc`` (a struct of all input columns, whatever their names), ``n_words``, ``matches`` and
+    ``items``. ``matches`` is an array of (item_id, item_word, doc_word, n_words) of at least ``window``
+    words, or of the whole item if that is shorter. A passage that several items hold is listed once, for
+    the longest of them; ``items`` has the ids of all. Words are runs of letters, digits and non-ASCII
     characters, compared without regard to A-Z case. A null or empty text has no words and no
     matches; items without words match nothing; repeated rows are each judged alike. An item
     without id matches under a null id.
     """
     spark = docs.sparkSession
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    out = docs.select(F.struct(row, F.array().cast(MATCHES_TYPE).alias("matches")).alias("doc"))
-    schema = out.select("doc", F.lit(0).cast("bigint").alias("n_words"), F.lit(None).cast(MATCHES_TYPE).alias("found")).schema
+    no_matches, no_items = F.array().cast(MATCHES_TYPE), F.array().cast("array<string>")
+    out = docs.select(F.struct(row, no_matches.alias("matches"), no_items.alias("items")).alias("doc"))
+    schema = out.select(
+        "doc", F.lit(0).cast("bigint").alias("n_words"), F.lit(None).cast(MATCHES_TYPE).alias("found"), F.lit(None).cast("array<string>").alias("found_items")
+    ).schema
     for tests in _item_blocks(items, item_key, item_text, window):
         found = out.select("doc").mapInArrow(_searcher(spark.sparkContext.broadcast(tests), text), schema)
-        matches = F.concat("doc.matches", "found").alias("matches")
-        out = found.select(F.struct("doc.row", matches).alias("doc"), "n_words")
-    return out.select(F.col("doc.row").alias("doc"), "n_words", "doc.matches")
+        matches, ids = F.concat("doc.matches", "found").alias("matches"), F.concat("doc.items", "found_items").alias("items")
+        out = found.select(F.struct("doc.row", matches, ids).alias("doc"), "n_words")
+    return out.select(F.col("doc.row").alias("doc"), "n_words", "doc.matches", F.array_distinct("doc.items").alias("items"))
 
 
 def hit_words(matches: str = "matches"):

@@ -47,7 +47,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of ten words or more from ``benchmark``, and of which items."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     found = benchmark_leaks.find_benchmark_matches(docs, corpus_table(spark, data_dir, "benchmark"))
-    items = F.array_sort(F.array_distinct(F.filter(F.transform("matches", lambda m: m.item_id), lambda i: i.isNotNull())))
+    items = F.array_sort(F.array_compact("items"))
     n_hit = benchmark_leaks.hit_words("matches")
     return found.select(
         "doc.doc_id",

@@ -16,7 +16,10 @@ MAX_WORDS = 250_000
 
 
 class WordCache(dict):
-    """Maps words (UTF-8, A-Z lower-cased) to their ids as little-endian 32-bit integers.
+    """Maps words (UTF-8) to their ids as little-endian 32-bit integers.
+
+    A-Z are lower-cased first, so that fewer words differ, but not in texts with combining accents:
+    there an accent may make one character of a capital letter that it does not of a small one.
 
     Subclasses encode one piece of text in ``encode_piece``. ``special`` lists strings that are
     tokens wherever they stand, with their ids; they match before anything is lower-cased.
@@ -46,6 +49,13 @@ class WordCache(dict):
         if len(self) > MAX_WORDS:
             self.clear()
         if self.split_special is None or not any(s in text for s in self.special):
-            return b"".join(map(self.__getitem__, text.encode().lower().split()))
+            return self._encode_words(text)
         parts = self.split_special(text)
-        return b"".join(self.special[p] if i % 2 else b"".join(map(self.__getitem__, p.encode().lower().split())) for i, p in enumerate(parts))
+        return b"".join(self.special[p] if i % 2 else self._encode_words(p) for i, p in enumerate(parts))
+
+    def _encode_words(self, text: str) -> bytes:
+        data = text.encode()
+        # These bytes start the characters U+0300 to U+037F and no others.
+        if b"\xcc" in data or b"\xcd" in data:
+            return b"".join(self[word.lower() if word.isascii() else word] for word in data.split())
+        return b"".join(map(self.__getitem__, data.lower().split()))

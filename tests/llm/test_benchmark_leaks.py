@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from revscope.llm import benchmark_leaks, corpus_jobs
 
@@ -49,10 +52,10 @@ def test_matches_every_window(spark):
     got = benchmark_leaks.find_benchmark_matches(
         spark.createDataFrame(docs, "matches int, text string"), spark.createDataFrame(items, "item_id int, text string")
     )
-    got = got.select("doc.*", "n_words", benchmark_leaks.hit_words().alias("n_hit"), "matches.item_id").collect()
+    got = got.select("doc.*", "n_words", benchmark_leaks.hit_words().alias("n_hit"), "items").collect()
     assert len(got) == len(docs)
     for row in got:
-        assert (row.n_words, row.n_hit, sorted(set(row.item_id))) == expected(row.text, items), row.text
+        assert (row.n_words, row.n_hit, sorted(row.items)) == expected(row.text, items), row.text
 
 
 def test_longest_match_and_place(spark):
@@ -64,6 +67,22 @@ def test_longest_match_and_place(spark):
     assert [tuple(m) for m in got.matches] == [("7", 5, 1, 20)]
 
 
+def test_repetitive_texts_and_a_shared_instruction_take_little_memory(spark):
+    """Every word of the first text starts a window that the first item holds 30,000 times."""
+    same, shared = "again " * 32_000, " ".join(f"step{i}" for i in range(15))
+    items = [("same", same)] + [(f"i{n}", f"{shared} question {n}") for n in range(10_000)]
+    tests = benchmark_leaks.ItemSuffixes(*zip(*items), benchmark_leaks.WINDOW_WORDS)
+    texts = pa.array([same] + [f"before {shared} after {n}" for n in range(500)])
+    tracemalloc.start()
+    n_items, spans = [], []
+    for _, _, matches, ids in benchmark_leaks.matches_in(texts, tests):
+        n_items += ids.value_lengths().to_pylist()
+        spans += [m[0]["n_words"] for m in matches.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_items == [1] + [10_000] * 500 and spans[1:] == [15] * 500 and peak < 300 << 20
+
+
 def test_blocks_of_items_give_the_same_matches(spark, monkeypatch):
     docs, items = sample(2)
     frames = spark.createDataFrame(docs, "id int, text string"), spark.createDataFrame(items, "item_id int, text string")

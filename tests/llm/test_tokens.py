@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import string
 import zlib
 
 import numpy as np
@@ -34,6 +35,15 @@ def test_encodes_as_the_library_does(library, encoder):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("encoder", [bpe.BytePairEncoder, token_files.LibraryEncoder])
+def test_capital_letters_with_combining_accents(library, encoder):
+    own = encoder(corpus_jobs.read_vocabulary())
+    for letter in string.ascii_uppercase:
+        for accent in map(chr, range(0x300, 0x370)):
+            for text in (letter + accent, f"Ab{letter}{accent}\u0301c, X"):
+                assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_encoding_job_over_odd_rows(spark, odd_dir, library):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     got = corpus_jobs.encoded_documents(spark, odd_dir).collect()
