@@ -14,7 +14,8 @@ anchors, so documents that share a passage meet on its anchors.
 Documents are grouped by a hash of their id into blocks of bounded text. A block
 sends each key once, with its smallest document, so a passage that a third of
 all documents hold costs one row per block and never meets in one group of all
-its documents. Passages are compared by 64-bit hashes of their words.
+its documents. Of a common phrase with many different surroundings a block sends two,
+which is enough to tell all blocks that single windows have to be compared there. Passages are compared by 64-bit hashes of their words.
 """
 
 from __future__ import annotations
@@ -54,6 +55,14 @@ class _Block:
         run_first = np.concatenate([p[3] + before for p, before in zip(parts, np.cumsum([0] + [len(p[0]) for p in parts]))]) if parts else np.zeros(0, np.int64)
         self.run_first, self.run_anchor, self.run_passage = run_first.astype(np.int64), join(4), join(5)
         self.run_of = np.repeat(np.arange(len(self.run_first)), np.diff(np.append(self.run_first, len(self.doc))))
+        # Runs whose anchor has several passages in this block, and of these the first and last passage of each anchor.
+        order = np.lexsort([self.run_passage, self.run_anchor])
+        first = np.flatnonzero(np.diff(self.run_anchor[order], prepend=~self.run_anchor[order[:1]]) != 0)
+        last = np.append(first[1:], len(order))[: len(first)] - 1
+        several = self.run_passage[order[first]] != self.run_passage[order[last]]
+        self.run_mixed = np.zeros(len(order), bool)
+        self.run_mixed[order] = np.repeat(several, last - first + 1)
+        self.run_outer = np.concatenate([order[first[several]], order[last[several]]])
 
     @staticmethod
     def _anchored(words, first_doc: int, window: int):
@@ -107,6 +116,8 @@ def _seeds(window: int):
         block = _Block(table, window)
         key, first = np.unique(block.run_passage, return_index=True)
         _, least, _ = _firsts(block.run_passage, block.ids[block.doc[block.run_first]])
+        sent = ~block.run_mixed[first] | np.isin(key, block.run_passage[block.run_outer])
+        key, first, least = key[sent], first[sent], least[sent]
         return pa.table({"anchor": _as_long(block.run_anchor[first]), "passage": _as_long(key), "doc_id": pa.array(least, pa.int64())})
 
     return seeds
@@ -118,7 +129,7 @@ def _edge_windows(block: _Block, answers: pa.Table) -> tuple[np.ndarray, np.ndar
     passages, least, where = _firsts(block.run_passage, docs)
     least = _known(passages, least, _from_long(answers, "passage"), answers["first_doc"].to_numpy())
     repeated = least[where] < docs
-    mixed = np.isin(block.run_passage, _from_long(answers, "passage")[answers["mixed"].to_numpy(zero_copy_only=False)])
+    mixed = block.run_mixed | np.isin(block.run_passage, _from_long(answers, "passage")[answers["mixed"].to_numpy(zero_copy_only=False)])
     return repeated, np.flatnonzero((mixed & ~repeated)[block.run_of]) if len(docs) else np.zeros(0, np.int64)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from revscope.llm import repeated_passages
@@ -51,6 +53,14 @@ def test_removes_what_every_window_shows(spark, monkeypatch, seed, vocabulary):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in got} == expected(docs)
 
 
+def test_a_common_phrase_sends_two_rows_of_each_block():
+    rng = random.Random(7)
+    other = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(12))
+    texts = [f"{other()} in the middle of the night {other()}" for _ in range(3000)]
+    seeds = repeated_passages._seeds(13)(pa.table({"doc_id": list(range(3000)), "text": texts}))
+    assert max(Counter(seeds["anchor"].to_pylist()).values()) == 2
+
+
 def test_empty_table_and_odd_columns(spark):
     none = spark.createDataFrame([], "id long, body string")
     assert repeated_passages.remove_repeated_passages(none, "id", "body").count() == 0
