@@ -1,7 +1,7 @@
 """Cleaning and data-quality operators over typed review rows.
 
-Exact repeats are found by grouping on every column (nulls compare equal in a
-grouping), which Spark combines map-side before the shuffle. The latest
+Exact repeats are counted by a digest of the whole row, so the texts of reviews are not
+shuffled, and Spark combines equal rows map-side before that. The latest
 version of a review is chosen with a ``max`` over a struct that starts with
 the ordering columns: a combinable aggregate, so a review id delivered a
 million times is reduced inside each task before anything moves.
@@ -25,27 +25,35 @@ def any_null(columns: Sequence[str]) -> Column:
     return condition
 
 
-def distinct_row_counts(rows: DataFrame) -> DataFrame:
-    """Each distinct row (all columns, nulls equal) with how many times it occurs, as ``_copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+def distinct_row_counts(rows: DataFrame, keep: dict[str, Column]) -> DataFrame:
+    """Each distinct row (all columns, nulls equal) with how many times it occurs, as ``_copies``.
+
+    Of its values only those in ``keep`` stay, which have to be functions of the row.
+    """
+    values = [F.col(c).cast("string") for c in rows.columns]
+    parts = [F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+    digested = rows.select(*[value.alias(name) for name, value in keep.items()], F.sha2(F.concat(*parts), 256).alias("_digest"))
+    return digested.groupBy(*keep, "_digest").agg(F.count("*").alias("_copies")).drop("_digest")
 
 
 def validation_summary(reviews: DataFrame) -> DataFrame:
     """Per file: rows, and how many rows each cleaning rule of the rankings would drop or flag.
 
-    One grouping on all columns gives the distinct rows with their copy
-    counts; every rule is a function of the row, so all counts follow from one
-    further grouping by file.
+    One grouping gives the distinct rows with their copy counts and what each rule says
+    of them; all counts follow from one further grouping by file.
     """
     rating = F.col("star_rating")
     copies = F.col("_copies")
-    counted = distinct_row_counts(reviews)
+    rules = {
+        "n_incomplete": any_null(COMPLETE_COLUMNS),
+        "n_unrankable": any_null(RANKABLE_COLUMNS),
+        "n_rating_out_of_range": rating.isNotNull() & ~rating.between(1, 5),
+        "n_votes_inconsistent": F.coalesce(F.col("helpful_votes") > F.col("total_votes"), F.lit(False)),
+    }
+    counted = distinct_row_counts(reviews, {"file_name": F.col("file_name")} | rules)
     return counted.groupBy("file_name").agg(
         F.sum(copies).alias("n_rows"),
-        F.sum(F.when(any_null(COMPLETE_COLUMNS), copies).otherwise(0)).alias("n_incomplete"),
-        F.sum(F.when(any_null(RANKABLE_COLUMNS), copies).otherwise(0)).alias("n_unrankable"),
-        F.sum(F.when(rating.isNotNull() & ~rating.between(1, 5), copies).otherwise(0)).alias("n_rating_out_of_range"),
-        F.sum(F.when(F.col("helpful_votes") > F.col("total_votes"), copies).otherwise(0)).alias("n_votes_inconsistent"),
+        *[F.sum(F.when(F.col(rule), copies).otherwise(0)).alias(rule) for rule in rules],
         F.sum(copies - 1).alias("n_exact_repeats"),
     ).select(
         "file_name",
@@ -65,7 +73,8 @@ def validation_summary(reviews: DataFrame) -> DataFrame:
 
 def repeated_ids(reviews: DataFrame) -> DataFrame:
     """Review ids occurring in more than one row: copies, distinct versions, files and ratings."""
-    counted = distinct_row_counts(reviews.where(F.col("review_id").isNotNull()))
+    kept = {c: F.col(c) for c in ("review_id", "file_name", "star_rating")}
+    counted = distinct_row_counts(reviews.where(F.col("review_id").isNotNull()), kept)
     return (
         counted.groupBy("review_id")
         .agg(

@@ -158,7 +158,7 @@ def top_products_per_file(
     a category spread over several files gets winners from each.
     """
     scored = per_file_scored(category_file_rows(reviews), strength, min_average, carry=["file_category"])
-    return at_file_best(scored).select(
+    return pick_winners(scored, ("file_name",), keep_ties=True).select(
         F.col("file_category").alias("product_category"),
         "product_parent",
         "product_title",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.labels import ALL_LABEL, corpus_label
 from revscope.operators import keywords as kw
-from revscope.operators import topics
+from revscope.operators import phrases, topics
 from revscope.operators.ranking import drop_incomplete, top_products
 from revscope.session import materialize, run_folder
 from revscope.sources.review_files import parse_raw_lines, scan_review_lines
@@ -176,6 +176,12 @@ def resume_from_stages(
     return votes
 
 
+def keyword_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-cloud keywords of two or three words: vocabulary terms that follow each other more often than by chance."""
+    run = line_keywords(spark, data_dir)
+    return phrases.keyword_phrases(run.terms, run.vocabulary, LINE_KEY)
+
+
 def review_keywords(
     spark: SparkSession,
     data_dir: str,

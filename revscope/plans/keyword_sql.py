@@ -241,3 +241,29 @@ def _winner_keywords_sql() -> str:
 
 
 WINNER_REVIEW_KEYWORDS_SQL = _winner_keywords_sql()
+
+# Every run with each of its splits into x and y, the four counts of a split, and what each adds to the log-likelihood ratio.
+KEYWORD_PHRASES_SQL = _LINES + """, runs AS (
+        SELECT file_name, line_no, n_terms, unnest(CASE WHEN len(terms) >= n_terms
+            THEN list_transform(range(1, len(terms) - n_terms + 2), lambda i: terms[i:i + n_terms - 1]) ELSE [] END) AS run
+        FROM terms, (VALUES (2), (3)) AS lengths(n_terms)
+    ), splits AS (
+        SELECT *, run[:cut] AS x, run[cut + 1:] AS y FROM runs, (VALUES (1), (2)) AS cuts(cut) WHERE cut < n_terms
+    ), counts AS (
+        SELECT n_terms, cut, run, x, y, count(*)::DOUBLE AS a, count(DISTINCT (file_name, line_no)) AS n_docs FROM splits GROUP BY ALL
+    ), sums AS (
+        SELECT *, sum(a) OVER (PARTITION BY n_terms, cut, x) AS nx, sum(a) OVER (PARTITION BY n_terms, cut, y) AS ny,
+               sum(a) OVER (PARTITION BY n_terms, cut) AS n
+        FROM counts
+    ), cells AS (
+        SELECT *, unnest([[a, nx * ny / n], [nx - a, nx * (n - ny) / n], [ny - a, (n - nx) * ny / n], [n - nx - ny + a, (n - nx) * (n - ny) / n]]) AS cell
+        FROM sums WHERE n_docs >= 50 AND list_has_all((SELECT list(term) FROM vocabulary), run)
+    ), ratios AS (
+        SELECT run, n_terms, a, n_docs, CASE WHEN a * n > nx * ny THEN 2 * sum(CASE WHEN cell[1] > 0 THEN cell[1] * ln(cell[1] / cell[2]) ELSE 0 END) ELSE 0 END AS score
+        FROM cells GROUP BY run, n_terms, cut, a, n_docs, n, nx, ny
+    ), phrases AS (
+        SELECT array_to_string(run, ' ') AS phrase, n_terms, a::BIGINT AS n_occurrences, n_docs, min(score) AS score
+        FROM ratios GROUP BY ALL HAVING min(score) >= 10.83
+    )
+    SELECT *, n_docs / max(n_docs) OVER () AS weight FROM phrases
+"""

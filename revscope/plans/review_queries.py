@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.functions.labels import corpus_label, file_category, has_marker
-from revscope.operators import profiles, quality
+from revscope.operators import profiles, quality, rating_history
+from revscope.operators.bursts import author_bursts
+from revscope.operators.outliers import rating_outliers
 from revscope.operators.ranking import drop_incomplete
+from revscope.operators.titles import similar_titles
 from revscope.session import run_folder
 from revscope.sources.review_files import parse_matching_lines, parse_raw_lines, parse_typed_lines
 from revscope.sources.schema import COMPLETE_COLUMNS, RANKABLE_COLUMNS
@@ -134,3 +137,29 @@ def quarantined_review_lines(spark: SparkSession, data_dir: str, output: str | N
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in COMPLETE_COLUMNS]))
     lost = parsed.select("file_name", "line_no", "line", missing.alias("lost_fields")).where(F.size("lost_fields") > 0)
     return save_table(lost, output or f"{run_folder(spark, 'quarantined_review_lines')}/lines", overwrite)
+
+
+def reviewer_burst_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors who post at least three reviews of one product within days, as a sign of campaigns."""
+    return author_bursts(read_table(spark, data_dir, "reviews"))
+
+
+def rating_at_writing_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review with the rating its product showed when it was written, to see whether earlier ratings sway later ones."""
+    return rating_history.ratings_before(read_table(spark, data_dir, "reviews"))
+
+
+def rating_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a product's mean rating shifted: its history cut into periods of steady rating."""
+    return rating_history.rating_periods(read_table(spark, data_dir, "reviews"))
+
+
+def similar_product_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of product parents whose titles probably name the same product, which the rankings treat as competitors."""
+    return similar_titles(read_table(spark, data_dir, "reviews"))
+
+
+def rating_cube_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of category, year and purchase type whose ratings stand out from all other reviews."""
+    reviews = read_table(spark, data_dir, "reviews").withColumn("review_year", F.year("review_date"))
+    return rating_outliers(reviews, ["product_category", "review_year", "verified_purchase"])

@@ -122,3 +122,61 @@ PRODUCT_LISTING_ROLLUP_SQL = """
            avg(star_rating) AS mean_rating
     FROM reviews WHERE product_parent IS NOT NULL GROUP BY product_parent
 """
+
+REVIEWER_BURST_REPORT_SQL = """
+    WITH kept AS (
+        SELECT * FROM reviews
+        WHERE customer_id IS NOT NULL AND product_parent IS NOT NULL AND review_id IS NOT NULL AND review_date IS NOT NULL
+    ), days AS (SELECT DISTINCT customer_id, product_parent, review_date FROM kept),
+    starts AS (
+        SELECT *, coalesce(review_date - lag(review_date) OVER (PARTITION BY customer_id, product_parent ORDER BY review_date) > 3, true) AS is_first
+        FROM days
+    ), bursts AS (
+        SELECT *, sum(is_first::INTEGER) OVER (PARTITION BY customer_id, product_parent ORDER BY review_date) AS burst FROM starts
+    )
+    SELECT customer_id, product_parent, min(review_date) AS first_date, max(review_date) AS last_date,
+           count(DISTINCT review_id)::BIGINT AS n_reviews, count(DISTINCT product_id)::BIGINT AS n_listings,
+           min(star_rating) AS min_rating, max(star_rating) AS max_rating
+    FROM kept JOIN bursts USING (customer_id, product_parent, review_date)
+    GROUP BY customer_id, product_parent, burst HAVING count(DISTINCT review_id) >= 3
+"""
+
+RATING_AT_WRITING_TIME_SQL = """
+    SELECT review_id, product_parent, review_date, star_rating, count(*) OVER earlier AS n_before, avg(star_rating) OVER earlier AS mean_before
+    FROM reviews WHERE product_parent IS NOT NULL AND review_date IS NOT NULL AND star_rating IS NOT NULL
+    WINDOW earlier AS (PARTITION BY product_parent ORDER BY review_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+"""
+
+SIMILAR_PRODUCT_TITLES_SQL = r"""
+    WITH RECURSIVE titles AS (
+        SELECT DISTINCT product_parent, list_sort(list_distinct(regexp_extract_all(lower(product_title), '[\p{L}\p{Nd}]+'))) AS words
+        FROM reviews WHERE product_parent IS NOT NULL AND product_title IS NOT NULL
+    ), pairs AS (
+        SELECT a.product_parent AS a, b.product_parent AS b,
+               max(len(list_intersect(a.words, b.words)) / len(list_distinct(a.words || b.words))) AS similarity
+        FROM titles a JOIN titles b ON a.product_parent <> b.product_parent AND list_has_any(a.words, b.words)
+        GROUP BY ALL HAVING similarity >= 0.8
+    ), reached AS (
+        SELECT DISTINCT a AS parent, a AS other FROM pairs UNION SELECT parent, b FROM reached JOIN pairs ON other = a
+    )
+    SELECT parent AS product_parent, min(other) AS group_parent, count(*) AS group_size,
+           (SELECT max(similarity) FROM pairs WHERE a = parent) AS best_similarity
+    FROM reached GROUP BY parent
+"""
+
+# Every group whose ratings differ from the rest, significant or not; the grand total of the cube is the row that uses no column.
+RATING_CUBE_DIFFERENCES_SQL = """
+    WITH cubed AS (
+        SELECT product_category, year(review_date)::INTEGER AS review_year, verified_purchase, count(*) AS n, avg(star_rating) AS m,
+               var_samp(star_rating) AS v, sum(star_rating) AS s, sum(star_rating * star_rating) AS q,
+               grouping(product_category, year(review_date), verified_purchase) AS unused
+        FROM reviews WHERE product_category IS NOT NULL AND review_date IS NOT NULL AND verified_purchase IS NOT NULL AND star_rating IS NOT NULL
+        GROUP BY CUBE (product_category, year(review_date), verified_purchase)
+    ), grand AS (SELECT n AS gn, s AS gs, q AS gq FROM cubed WHERE unused = 7),
+    tested AS (
+        SELECT *, count(*) OVER () AS n_tested, gn - n AS rn, (gs - s) / (gn - n) AS rm, (gq - q - (gs - s) * (gs - s) / (gn - n)) / (gn - n - 1) AS rv
+        FROM cubed, grand WHERE unused < 7 AND n >= 30 AND gn - n >= 30
+    )
+    SELECT product_category, review_year, verified_purchase, n AS n_reviews, m AS mean_rating, m - rm AS difference, (m - rm) / sqrt(v / n + rv / rn) AS z, n_tested
+    FROM tested WHERE v / n + rv / rn > 0 AND abs(m - rm) >= 0.1
+"""

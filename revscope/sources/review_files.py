@@ -38,6 +38,9 @@ _NUMBERS = [f.name for f in REVIEW_SCHEMA.fields if f.dataType == T.IntegerType(
 _TEXT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType() if f.name in _NUMBERS else f.dataType) for f in REVIEW_SCHEMA.fields])
 _TEXT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in _TEXT_SCHEMA.fields)
 
+# Three control characters in a row, which no export file holds.
+_NO_SEPARATOR = "\x01\x02\x03"
+
 # A header line starts with the name of the first column.
 HEADER_PREFIX = "marketplace"
 
@@ -58,6 +61,7 @@ def parse_typed_lines(
     line_no_col: str = "line_no",
     line_col: str = "line",
     keep: Sequence[str] = (),
+    **options: str,
 ) -> DataFrame:
     """Typed review rows from the lines of export files.
 
@@ -66,11 +70,11 @@ def parse_typed_lines(
     skipped; empty lines are skipped; every other line (a repeated header
     included) yields one row of the fixed 15-column schema plus ``file_name``.
     Missing and empty fields are null and extra fields are ignored. Columns of
-    ``lines`` named in ``keep`` stay.
+    ``lines`` named in ``keep`` stay. ``options`` change how a line is parsed (``quote=""`` ignores quotes).
     """
     text = strip_carriage_return(F.col(line_col))
     # Unpacking through a generator keeps filters on the fields above the parser, so each line is parsed once.
-    parsed = F.inline(F.array(F.from_csv(text, _TEXT_DDL, TSV_OPTIONS)))
+    parsed = F.inline(F.array(F.from_csv(text, _TEXT_DDL, {**TSV_OPTIONS, **options})))
     typed = lines.where((F.col(line_no_col) != 1) & (text != "")).select(F.col(file_col).alias("file_name"), *keep, parsed)
     return apply_review_schema(typed.select(*map(review_field, REVIEW_COLUMNS), "file_name", *keep))
 
@@ -104,17 +108,19 @@ def parse_matching_lines(lines: DataFrame, marker: str = REVIEW_FILE_MARKER) ->
 def scan_review_tsv(spark: SparkSession, path: str | list[str], name_glob: str | None = None, **options: str) -> DataFrame:
     """Typed review rows straight from tab-separated export files on storage.
 
-    Each file's first line is its header. ``name_glob`` (for example
+    Files are cut into lines at line feeds only and each line is parsed as :func:`parse_typed_lines`
+    does, so a file gives the same rows as a table of its lines. Each file's first line is its header. ``name_glob`` (for example
     ``*amazon*``) restricts the scan to matching file names, so other files are
     never opened. The base name of each row's file is kept as ``file_name``.
-    Extra reader options (``quote=""`` to ignore quotes, for instance) are
-    passed through.
+    Further ``options`` change how a line is parsed.
     """
-    reader = spark.read.schema(_TEXT_SCHEMA).options(**{**TSV_OPTIONS, "header": "true"}).options(**options)
+    # Without a separator or quotes that occur in the files, every line but the header is one field.
+    whole_lines = {"header": "true", "lineSep": "\n", "sep": _NO_SEPARATOR, "quote": "", "maxCharsPerColumn": "-1"}
+    reader = spark.read.schema("line string").options(**whole_lines)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    df = reader.csv(path)
-    return apply_review_schema(df.select(*map(review_field, REVIEW_COLUMNS), F.col("_metadata.file_name").alias("file_name")))
+    lines = reader.csv(path).select(F.col("_metadata.file_name").alias("file_name"), F.lit(2).alias("line_no"), "line")
+    return parse_typed_lines(lines, **options)
 
 
 def scan_review_lines(spark: SparkSession, path: str | list[str], name_glob: str | None = None) -> DataFrame:
@@ -126,7 +132,7 @@ def scan_review_lines(spark: SparkSession, path: str | list[str], name_glob: str
     reader = spark.read
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    df = reader.text(path)
+    df = reader.option("lineSep", "\n").text(path)
     name = F.col("_metadata.file_name").alias("file_name")
     return df.select(name, F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from revscope.functions.labels import corpus_label
 from revscope.functions.text import tokenize
 from revscope.operators import keywords as kw
+from revscope.operators import phrases
 from revscope.plans import keyword_queries, keyword_sql
 from revscope.sources.review_files import parse_raw_lines
 from tests.helpers import assert_matches_sql
@@ -195,3 +197,22 @@ def test_topics_tell_as_much_as_the_categories(spark, sf001_dir):
     uses = rows.select("topic", "label", F.explode("terms").alias("term")).join(frequent, "term").groupBy("term", "topic", "label").agg(F.count("*").alias("n")).toPandas()
     by_topic, by_label = (information(uses.rename(columns={c: "g"})) for c in ("topic", "label"))
     assert by_topic >= 0.6 * by_label, (by_topic, by_label)
+
+
+def test_phrases_match_reference_sql(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    got = keyword_queries.keyword_phrases(spark, folder)
+    assert got.count() > 50
+    assert_matches_sql(got, folder, keyword_sql.KEYWORD_PHRASES_SQL)
+
+
+def test_a_phrase_is_as_strong_as_its_weakest_split(spark):
+    """In made-up documents "battery life" always meets, while any term may follow it."""
+    docs = [(i, ["battery", "life", w, "unknown"]) for i, w in enumerate(["case", "dog", "lens"] * 30)] + [(100 + i, [w]) for i, w in enumerate(["case", "dog"])] + [(200, [])]
+    vocabulary = spark.createDataFrame([(w,) for w in ["battery", "life", "case", "dog", "lens"]], "term string")
+    got = phrases.keyword_phrases(spark.createDataFrame(docs, "id int, terms array<string>"), vocabulary, ["id"], min_docs=20, min_score=0).collect()
+    score = {r.phrase: r.score for r in got}
+    # Each of 270 runs of two terms is one of three kinds, so the ratio is that of a perfect match.
+    assert abs(score["battery life"] - 2 * 270 * (math.log(3) - 2 / 3 * math.log(2))) < 1e-6
+    assert score["battery life case"] == 0 or score["battery life case"] < score["battery life"]
+    assert {r.phrase: r.n_docs for r in got}["battery life"] == 90 and max(r.weight for r in got) == 1

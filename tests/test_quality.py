@@ -12,6 +12,7 @@ NAMES = [
     "complete_reviews", "ranking_ready_reviews", "review_validation_summary", "repeated_review_ids",
     "deduplicated_reviews", "latest_review_versions", "category_rating_profile", "parent_title_variants",
     "category_label_mismatch", "rating_trend_by_month", "late_review_report", "product_listing_rollup",
+    "reviewer_burst_report", "rating_at_writing_time",
 ]
 
 

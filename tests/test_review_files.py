@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revscope.operators.ranking import drop_incomplete
 from revscope.plans import review_queries, review_sql
-from revscope.sources.review_files import parse_matching_lines, parse_raw_lines, parse_typed_lines, scan_review_tsv
+from revscope.sources.review_files import parse_matching_lines, parse_raw_lines, parse_typed_lines, scan_review_lines, scan_review_tsv
 from tests.helpers import assert_matches_sql
 
 HEADER = "\t".join(
@@ -147,6 +147,19 @@ def test_tsv_files_on_storage_match_the_line_parser(spark, scratch):
     assert sorted(map(repr, map(tuple, from_files.collect()))) == sorted(repr(tuple(r)[:-1]) for r in from_lines)
 
 
+def test_carriage_returns_in_files_and_tables_give_the_same_rows(spark, scratch):
+    lines = [line(review_body="one\rtwo") + "\r", line(review_headline='"a\r b"', review_date="2014-05-07"), "US\t1\tR2\r", "\r", "", line(review_body=" kept \\ ")]
+    name = "amazon_reviews_us_Home_v1_00.tsv"
+    with open(f"{scratch}/{name}", "w", newline="") as fh:
+        fh.write("\n".join([HEADER + "\r", *lines]) + "\n")
+    expected = typed(spark, lines, name)
+    assert [r.review_body for r in expected] == ["one\rtwo", "Works well", None, " kept \\ "]
+    assert sorted(map(repr, scan_review_tsv(spark, scratch).collect())) == sorted(map(repr, expected))
+    raw = parse_raw_lines(scan_review_lines(spark, scratch)).select("review_id", "star_rating", "review_body")
+    table = spark.createDataFrame([(x,) for x in [HEADER, *lines]], "line string")
+    assert sorted(map(repr, raw.collect())) == sorted(map(repr, parse_raw_lines(table).collect()))
+
+
 def test_load_review_files_saves_a_table(spark, sf001_dir, scratch):
     out = review_queries.load_review_files(spark, sf001_dir, output=f"{scratch}/reviews")
     lines = spark.read.parquet(f"{sf001_dir}/review_lines.parquet")
