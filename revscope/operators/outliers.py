@@ -40,16 +40,16 @@ def rating_outliers(
     groups = cube.where(F.col("_unused") < len(columns)).join(F.broadcast(grand.limit(1)), F.lit(True))
 
     def mean_and_variance(n, total, squares):
-        return total / n, (squares - total * total / n) / (n - 1)
+        return F.try_divide(total, n), F.try_divide(squares - F.try_divide(total * total, n), n - 1)
 
     n, total, squares = (F.col(c) for c in ("_n", "_total", "_squares"))
     rest = [F.col(f"all{c}") - F.col(c) for c in ("_n", "_total", "_squares")]
     mean, variance = mean_and_variance(n, total, squares)
     rest_mean, rest_variance = mean_and_variance(*rest)
-    error = F.sqrt(F.greatest(variance, F.lit(0.0)) / n + F.greatest(rest_variance, F.lit(0.0)) / rest[0])
+    error = F.sqrt(F.try_divide(F.greatest(variance, F.lit(0.0)), n) + F.try_divide(F.greatest(rest_variance, F.lit(0.0)), rest[0]))
     tested = groups.where((n >= min_rows) & (rest[0] >= min_rows)).select(
         *columns, n.alias("n_reviews"), mean.alias("mean_rating"), (mean - rest_mean).alias("difference"), error.alias("error")
     )
     limit = NormalDist().inv_cdf(1 - ERROR_RATE / 2 / max(1, tested.count()))
-    scored = tested.where("error > 0").withColumn("z", F.col("difference") / F.col("error")).drop("error")
+    scored = tested.where("error > 0").withColumn("z", F.try_divide("difference", "error")).drop("error")
     return scored.where((F.abs("difference") >= min_difference) & (F.abs("z") >= limit))
