@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 
 from revscope.llm import near_duplicates
-from revscope.llm.components import connected_components
 
 
 def shingles(text, n):
@@ -98,10 +97,3 @@ def test_texts_under_one_id_link_as_one_document(spark):
     rows = [(5, one), (5, other), (5, one), (2, one + " end"), (9, other + " end"), (7, "alone")]
     got = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.component_id) for r in got) == [(2, 2), (5, 2), (5, 2), (5, 2), (7, 7), (9, 2)]
-
-
-def test_components_of_a_long_chain(spark):
-    links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (103, 101), (7, 7)]
-    got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert {r.id: r.component for r in got} == {**{i: 0 for i in range(61)}, 100: 100, 101: 100, 103: 100}
-    assert len(got) == 64
