@@ -10,9 +10,9 @@
    more than five standard errors below the threshold are dropped.
 4. Surviving pairs form clusters, within which all similarities are computed exactly.
 
-Buckets and clusters beyond a fixed size are split into blocks, each compared with
-each other block in its own task. Only a spanning set of links leaves a task,
-never all pairs.
+Buckets and clusters beyond a fixed size are split into blocks. What is near the group's
+first member is linked through it; only the rest is compared with all blocks. Only a
+spanning set of links leaves a task, never all pairs.
 """
 
 from __future__ import annotations
@@ -192,12 +192,44 @@ def _exact_links(n: int, min_percent: int) -> Callable[[pa.Table], pa.Table]:
     return links
 
 
-def _in_blocks(members: DataFrame, group: str, n_blocks, per_task: int) -> DataFrame:
-    """Deal the members of each group into tasks; a group of several blocks has a task for each pair of blocks."""
-    own = F.pmod(F.xxhash64("doc_id", F.lit(7)), n_blocks)
-    pair = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), n_blocks - 1)))
-    alone = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
-    return pair.withColumn(group, alone).withColumn("task", F.pmod(alone, F.lit(per_task))).drop("own", "other")
+def _compare(members: DataFrame, group: str, parts: list[str], n_tasks: int, links: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links between the members of each group and part, several of which share a task."""
+    alone = F.xxhash64(group, *parts)
+    dealt = members.withColumn(group, alone).withColumn("task", F.pmod(alone, F.lit(n_tasks))).drop("blocks", "first", *parts)
+    return dealt.repartition(n_tasks, "task").groupBy("task").applyInArrow(links, "a bigint, b bigint")
+
+
+def _links_in_groups(members: DataFrame, group: str, n_tasks: int, links: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links that connect all members of a group that are near each other, in one way or another.
+
+    ``members`` has doc_id, ``group``, ``blocks`` (how many tasks' work the group is) and what ``links`` compares. In
+    a group of several blocks, each block is first compared in itself and with the group's first member. What
+    that member reaches needs no more comparing with each other; only the rest is compared with all blocks.
+    The work so grows with the size of a group of copies, not with its square.
+    """
+    members = materialize(members)
+    found = _compare(members.where("blocks = 1"), group, [], n_tasks, links)
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return found
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(7)), F.col(n))
+    large = large.join(large.groupBy(group).agg(F.min("doc_id").alias("first")), group)
+    firsts = large.where("doc_id = first").withColumn("block", every("blocks"))
+    blocks = large.where("doc_id != first").withColumn("block", own("blocks"))
+    near = materialize(_compare(blocks.unionByName(firsts), group, ["block"], n_tasks, links))
+
+    reached = connected_components(near)
+    root_of = lambda name: reached.select(F.col("id").alias(name), F.col("component").alias(f"{name}_root"))
+    rest = large.join(root_of("doc_id"), "doc_id", "left").join(root_of("first"), "first", "left")
+    rest = rest.where("doc_id != first and (doc_id_root is null or first_root is null or doc_id_root != first_root)").drop("doc_id_root", "first_root")
+    # Every block of the rest meets every block of its group.
+    sizes = large.groupBy(group).agg(F.count("*").alias("n")).join(rest.groupBy(group).agg(F.count("*").alias("n_rest")), group)
+    with_rest = lambda df: df.join(sizes, group).withColumn("rest_blocks", F.ceil(F.col("n_rest") * F.col("blocks") / F.col("n"))).drop("n", "n_rest")
+    left = with_rest(rest).withColumn("rest_block", own("rest_blocks")).withColumn("block", every("blocks"))
+    right = with_rest(large).withColumn("rest_block", every("rest_blocks")).withColumn("block", own("blocks"))
+    pairs = left.unionByName(right).drop("rest_blocks")
+    return found.unionByName(near).unionByName(_compare(pairs, group, ["rest_block", "block"], n_tasks, links))
 
 
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -221,15 +253,15 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     sizes = buckets.groupBy("bucket").count().where("count > 1")
     members = buckets.join(sizes, "bucket").join(firsts.select("doc_id", "bits"), "doc_id")
     n_tasks = max(32, signed.count() // 4096)
-    blocks = F.ceil(F.col("count") / BUCKET_BLOCK)
-    likely = _in_blocks(members, "bucket", blocks, n_tasks).groupBy("task").applyInArrow(_likely_links, "a bigint, b bigint")
+    members = members.withColumn("blocks", F.ceil(F.col("count") / BUCKET_BLOCK)).drop("count")
+    likely = _links_in_groups(members, "bucket", n_tasks, _likely_links)
     clusters = connected_components(likely).select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"))
 
     texts = docs.join(clusters, "doc_id").distinct()
     load = texts.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
-    blocks = F.ceil(F.greatest(F.col("n") / CLUSTER_BLOCK_DOCS, F.col("bytes") / CLUSTER_BLOCK_BYTES))
-    tasks = _in_blocks(texts.join(load, "cluster"), "cluster", blocks, n_tasks).select("task", "cluster", "doc_id", "text")
-    exact = tasks.groupBy("task").applyInArrow(_exact_links(shingle_words, min_percent), "a bigint, b bigint")
+    blocks = F.ceil(F.greatest(F.col("n") / CLUSTER_BLOCK_DOCS, F.col("bytes") / CLUSTER_BLOCK_BYTES)).alias("blocks")
+    members = texts.join(load.select("cluster", blocks), "cluster")
+    exact = _links_in_groups(members, "cluster", n_tasks, _exact_links(shingle_words, min_percent))
 
     copies = sets.where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     components = connected_components(exact.unionByName(copies))
@@ -246,9 +278,11 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     order = [F.col(f"`{key}`").asc_nulls_last(), F.xxhash64(F.col(f"`{text}`"))]
     # Numbers in the order of ids; saved, as a repeated task could deal them differently.
-    rows = materialize(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()))
-    found = near_duplicate_components(rows, "_row", text).withColumnRenamed("doc_id", "_row")
-    wordless = found.where("n_shingles = 0").join(rows.select("_row", F.col(f"`{key}`").alias("id")), "_row").where("id is not null")
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = materialize(ordered.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("_row")))
+    numbered = rows.select("_row", F.col("doc").getField(key).alias("id"), F.col("doc").getField(text).alias("text"))
+    found = near_duplicate_components(numbered, "_row").withColumnRenamed("doc_id", "_row")
+    wordless = found.where("n_shingles = 0").join(numbered.select("_row", "id"), "_row").where("id is not null")
     repeated = wordless.withColumn("first", F.min("_row").over(Window.partitionBy("id"))).where("_row != first")
     dropped = found.where("_row != component_id").select("_row").unionByName(repeated.select("_row"))
-    return rows.join(dropped, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rows.join(dropped, "_row", "left_anti").select("doc.*")

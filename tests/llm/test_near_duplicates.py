@@ -6,6 +6,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from revscope.llm import near_duplicates
 
@@ -63,6 +64,21 @@ def test_same_groups_as_all_pairs(spark, monkeypatch, small_blocks):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(docs, 4)
 
 
+def test_work_grows_with_the_size_of_a_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK", 10)
+    monkeypatch.setattr(near_duplicates, "CLUSTER_BLOCK_DOCS", 10)
+    compare, compared = near_duplicates._compare, []
+    monkeypatch.setattr(near_duplicates, "_compare", lambda members, *rest: (compared.append(members.count()), compare(members, *rest))[1])
+    work = []
+    for n in (60, 240):
+        compared.clear()
+        docs = [(i, " ".join([f"w{j}" for j in range(200)] + [f"end{i}"])) for i in range(n)]
+        got = near_duplicates.near_duplicate_components(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+        assert {r.component_id for r in got} == {0} and len(got) == n
+        work.append(sum(compared))
+    assert work[1] < 5 * work[0]
+
+
 def test_estimate_is_close_to_the_true_similarity():
     rng = random.Random(5)
     words = [f"w{i}" for i in range(2000)]
@@ -79,8 +95,9 @@ def test_estimate_is_close_to_the_true_similarity():
 def test_dropping_keeps_the_first_and_all_columns(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(2, text, "b"), (1, text + " end", "a"), (None, text, "c"), (3, None, None), (4, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id int, text string, bits string")
+    docs = spark.createDataFrame(rows, "doc_id int, text string, bits string").withColumn("_row", F.lit("kept"))
     assert sorted(r.bits or "" for r in near_duplicates.drop_near_duplicates(docs).collect()) == ["", "", "a"]
+    assert {r._row for r in near_duplicates.drop_near_duplicates(docs).collect()} == {"kept"}
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
