@@ -8,11 +8,11 @@ have occurred before; only new ones go through the encoder.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterable
 
-import numpy as np
-
-MAX_WORDS = 250_000
+# Words in each of two generations: those seen lately, and those seen before that.
+MAX_WORDS = 150_000
 
 
 class WordCache(dict):
@@ -27,26 +27,35 @@ class WordCache(dict):
 
     def __init__(self, special: dict[str, int]):
         super().__init__()
-        self.special = {text: np.array([i], "<u4").tobytes() for text, i in special.items()}
+        self.older: dict[bytes, bytes] = {}
+        self.special = {text: self.pack(i) for text, i in special.items()}
         longest_first = sorted(map(re.escape, special), key=len, reverse=True)
         self.split_special = re.compile(f"({'|'.join(longest_first)})").split if special else None
 
     def encode_piece(self, piece: str) -> Iterable[int]:
         raise NotImplementedError
 
+    @staticmethod
+    def pack(*ids: int) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, word: bytes) -> bytes:
+        if (ids := self.older.get(word)) is not None:
+            self[word] = ids
+            return ids
         core = word.rstrip(b".,")
         if core != word and core and 97 <= core[-1] <= 122:
             # Punctuation after a letter always starts a new token.
             ids = self[core] + self[word[len(core) :]]
         else:
-            ids = np.fromiter(self.encode_piece(word.decode()), "<u4").tobytes()
+            ids = self.pack(*self.encode_piece(word.decode()))
         self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
         if len(self) > MAX_WORDS:
+            self.older = dict(self)
             self.clear()
         if self.split_special is None or not any(s in text for s in self.special):
             return self._encode_words(text)
