@@ -105,6 +105,20 @@ def top_products(
     return pick_winners(scored, keep_ties=keep_ties).select(*WINNER_COLUMNS)
 
 
+def merge_titles(stats: DataFrame) -> DataFrame:
+    """Product statistics with all titles of a parent in a category as one product.
+
+    ``product_title`` becomes the title with the most ratings, ties to the smaller; ``n_titles`` counts them.
+    """
+    merged = stats.groupBy("product_category", "product_parent").agg(
+        F.min(F.struct((-F.col("n_ratings")).alias("fewest"), "product_title"))["product_title"].alias("product_title"),
+        F.sum("n_ratings").alias("n_ratings"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.count("*").alias("n_titles"),
+    )
+    return merged.withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))
+
+
 def category_file_rows(reviews: DataFrame) -> DataFrame:
     """Rows of review-export files whose name carries a category, labelled with it."""
     return reviews.where(has_marker("file_name")).withColumn("file_category", file_category("file_name")).where(

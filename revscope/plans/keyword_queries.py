@@ -14,12 +14,14 @@ replaced when ``overwrite`` is requested.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.functions.labels import ALL_LABEL, corpus_label
 from revscope.operators import keywords as kw
-from revscope.operators import phrases, topics
+from revscope.operators import phrases, search, topics
 from revscope.operators.ranking import drop_incomplete, top_products
 from revscope.session import materialize, run_folder
 from revscope.sources.review_files import parse_raw_lines, scan_review_lines
@@ -28,6 +30,8 @@ from revscope.sources.tables import read_table, save_table, write_mode
 
 # A review line is identified by its file and its line number.
 LINE_KEY = ["file_name", "line_no"]
+# What complaints and wishes a shop looks for in its reviews.
+SEARCHES = ("battery died", "dog leash broke", "gift for daughter", "Cracked lens!")
 # Rating value meaning "all ratings" in stage folder names.
 ALL_RATINGS = -1
 # Keyword settings for the small corpus of one product's own reviews.
@@ -69,6 +73,21 @@ def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_terms(spark, data_dir)
 
 
+def review_search(
+    spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES, index: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """The ten best matching review lines for each of ``searches``.
+
+    The word index is saved to ``index``; later searches can use it by
+    :func:`revscope.operators.search.search_index` without reading the reviews again.
+    """
+    lexicon, stops = language_tables(spark, data_dir)
+    index = index or f"{run_folder(spark, 'review_search')}/index"
+    search.save_index(materialize(line_terms(spark, data_dir)), LINE_KEY, index, overwrite)
+    asked = spark.createDataFrame([(s, s) for s in dict.fromkeys(searches)], "search string, review_body string")
+    return search.search_index(spark, index, kw.document_terms(asked, ["search"], lexicon, stops), LINE_KEY)
+
+
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and first position of each term in each review line."""
     return kw.term_occurrences(line_terms(spark, data_dir), LINE_KEY)

@@ -267,3 +267,32 @@ KEYWORD_PHRASES_SQL = _LINES + """, runs AS (
     )
     SELECT *, n_docs / max(n_docs) OVER () AS weight FROM phrases
 """
+
+# The words of each search are written out.
+REVIEW_SEARCH_SQL = f"""
+    {keyword_ctes(LINE_DOCS, ["file_name", "line_no"])},
+    words(search, word) AS (
+        VALUES ('battery died', 'battery'), ('battery died', 'died'), ('dog leash broke', 'dog'), ('dog leash broke', 'leash'),
+               ('dog leash broke', 'broke'), ('gift for daughter', 'gift'), ('gift for daughter', 'for'),
+               ('gift for daughter', 'daughter'), ('Cracked lens!', 'cracked'), ('Cracked lens!', 'lens')
+    ),
+    searches AS (
+        SELECT DISTINCT search, coalesce(lemma, word) AS term FROM words LEFT JOIN lemma_lexicon ON form = word
+        WHERE coalesce(lemma, word) NOT IN (SELECT word FROM stop_words)
+    ),
+    lengths AS (SELECT file_name, line_no, len(terms) AS length FROM terms),
+    scored AS (
+        SELECT search, file_name, line_no,
+               sum(ln(1 + (a.n_docs - s.doc_count + 0.5) / (s.doc_count + 0.5))
+                   * 2.2 * o.n / (o.n + 1.2 * (0.25 + 0.75 * length / a.mean_length))) AS score
+        FROM searches JOIN occurrences o USING (term) JOIN stats s USING (term) JOIN lengths USING (file_name, line_no),
+             (SELECT count(*) AS n_docs, avg(length) AS mean_length FROM lengths) a
+        GROUP BY ALL
+    ),
+    ranked AS (
+        SELECT search, row_number() OVER (PARTITION BY search ORDER BY round(score, 9) DESC, file_name, line_no)::INTEGER AS position,
+               file_name, line_no, score
+        FROM scored
+    )
+    SELECT * FROM ranked WHERE position <= 10
+"""

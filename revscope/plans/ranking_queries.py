@@ -110,6 +110,16 @@ def leaderboard(reviews: DataFrame, strength: int = DEFAULT_PRIOR_STRENGTH) -> D
     return numbered.select(*columns, F.col("position").cast("int").alias("position"))
 
 
+def title_merged_ranking(spark: SparkSession, data_dir: str, strength: int = DEFAULT_PRIOR_STRENGTH) -> DataFrame:
+    """The leaderboard with all titles of one product parent as one product, so that renamed listings don't compete."""
+    stats = ranking.product_stats(ranking.drop_incomplete(read_table(spark, data_dir, "reviews")))
+    merged = ranking.merge_titles(stats)
+    scored = ranking.score_products(merged, ranking.pooled_mean(merged), strength)
+    order = [F.col("bayes_rating").desc(), F.col("product_parent").asc()]
+    numbered = number_within(scored, group=["product_category"], order=order, name="position")
+    return numbered.select(*WINNER_COLUMNS, "n_titles", F.col("position").cast("int").alias("position"))
+
+
 def verified_purchase_ranking(spark: SparkSession, data_dir: str, strength: int = DEFAULT_PRIOR_STRENGTH) -> DataFrame:
     """Every product's score and position over all reviews next to those over verified purchases only."""
     reviews = read_table(spark, data_dir, "reviews")

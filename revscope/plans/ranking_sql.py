@@ -37,6 +37,25 @@ TOP_PRODUCTS_GLOBAL_PRIOR_SQL = f"""
     FROM ranked WHERE rn = 1
 """
 
+TITLE_MERGED_RANKING_SQL = f"""
+    WITH titles AS (
+        SELECT product_category, product_parent, product_title, count(*) AS n, sum(star_rating) AS stars
+        FROM ({_COMPLETE}) GROUP BY ALL
+    ),
+    products AS (
+        SELECT product_category, product_parent, first(product_title ORDER BY n DESC, product_title) AS product_title,
+               sum(stars)::DOUBLE / sum(n) AS avg_rating, sum(n)::BIGINT AS n_ratings, count(*)::BIGINT AS n_titles
+        FROM titles GROUP BY ALL
+    ),
+    scored AS (
+        SELECT *, (avg_rating * n_ratings + 200 * (SELECT sum(stars)::DOUBLE / sum(n) FROM titles)) / (n_ratings + 200) AS bayes_rating
+        FROM products
+    )
+    SELECT product_category, product_parent, product_title, bayes_rating, avg_rating, n_ratings, n_titles,
+           row_number() OVER (PARTITION BY product_category ORDER BY bayes_rating DESC, product_parent)::INTEGER AS position
+    FROM scored
+"""
+
 TOP_PRODUCTS_MIN_AVERAGE_SQL = f"""
     WITH scored AS ({_SCORED_GLOBAL}),
     ranked AS (

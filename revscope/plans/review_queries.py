@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.functions.labels import corpus_label, file_category, has_marker
+from revscope.operators import author_rings as rings
 from revscope.operators import profiles, quality, rating_history
 from revscope.operators.bursts import author_bursts
 from revscope.operators.outliers import rating_outliers
@@ -144,6 +145,11 @@ def reviewer_burst_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return author_bursts(read_table(spark, data_dir, "reviews"))
 
 
+def author_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of authors who keep reviewing the same products, as a sign of coordinated reviews."""
+    return rings.author_rings(read_table(spark, data_dir, "reviews"))
+
+
 def rating_at_writing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with the rating its product showed when it was written, to see whether earlier ratings sway later ones."""
     return rating_history.ratings_before(read_table(spark, data_dir, "reviews"))

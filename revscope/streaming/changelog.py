@@ -129,3 +129,20 @@ def run_available(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_batches(results: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    """Hand everything available now to ``sink``, batch by batch.
+
+    If nothing has ever landed, the sink gets an empty first batch, so that its tables can be
+    read. The first real batch has the same id and replaces it.
+    """
+    run_available(results.writeStream.outputMode(mode).foreachBatch(sink), checkpoint)
+    if not has_run(results.sparkSession, checkpoint):
+        sink(results.sparkSession.createDataFrame([], results.schema), 0)
+
+
+def has_run(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a query with this checkpoint has finished any batch."""
+    batches = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits/[0-9]*")
+    return len(batches.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(batches) or []) > 0

@@ -25,14 +25,20 @@ from revscope.sources.schema import COMPLETE_COLUMNS, PRODUCT_KEY
 from revscope.streaming.changelog import (
     MergedTable,
     batch_writer,
+    has_run,
     newest_batch,
     newest_per_key,
     read_batches,
     run_available,
+    run_batches,
     sum_per_key,
 )
 from revscope.streaming.sources import review_line_stream, review_row_stream
 
+# A changed rating counts as a correction for this long.
+CORRECTION_DAYS = 7
+# Rows may arrive this much after later ones; state older than that is dropped.
+DISORDER = "1 day"
 # A day closes this many days after it starts: rows received later are late.
 DAY_CLOSES_AFTER_DAYS = 3
 
@@ -41,6 +47,13 @@ def _path(work_dir: str, name: str) -> str:
     return f"{work_dir.rstrip('/')}/{name}"
 
 
+def _append_to_table(rows: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Append everything available now to a Parquet table, exactly once, and return the table."""
+    spark = rows.sparkSession
+    run_available(rows.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
+    return spark.read.schema(rows.schema).parquet(table) if has_run(spark, checkpoint) else spark.createDataFrame([], rows.schema)
+
+
 def ingest_review_files(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Append the typed rows of each landed export file to the review table, exactly once.
 
@@ -51,8 +64,7 @@ def ingest_review_files(spark: SparkSession, landing_dir: str, work_dir: str, fi
     lines = review_line_stream(spark, landing_dir, files_per_batch)
     typed = parse_typed_lines(lines)
     table = _path(work_dir, "reviews")
-    run_available(typed.writeStream.format("parquet").option("path", table).outputMode("append"), _path(work_dir, "checkpoints/ingest"))
-    return spark.read.parquet(table)
+    return _append_to_table(typed, table, _path(work_dir, "checkpoints/ingest"))
 
 
 def _running_product_stats(stream: DataFrame, required: list[str]) -> DataFrame:
@@ -71,7 +83,7 @@ def product_stats(spark: SparkSession, landing_dir: str, work_dir: str, files_pe
     stream = review_row_stream(spark, landing_dir, files_per_batch)
     stats = _running_product_stats(stream, ["product_parent", "product_category", "product_title", "star_rating"])
     table = MergedTable(spark, _path(work_dir, "product_stats"), newest_per_key(PRODUCT_KEY))
-    run_available(stats.writeStream.outputMode("update").foreachBatch(table.add), _path(work_dir, "checkpoints/product_stats"))
+    run_batches(stats, table.add, _path(work_dir, "checkpoints/product_stats"), "update")
     return table.current().withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))
 
 
@@ -100,7 +112,7 @@ def top_products(
         scored = ranking.score_products(current, ranking.pooled_mean(current), strength)
         write_winners(ranking.pick_winners(scored).select(*ranking.WINNER_COLUMNS), batch_id)
 
-    run_available(stats.writeStream.outputMode("update").foreachBatch(refresh), _path(work_dir, "checkpoints/top_products"))
+    run_batches(stats, refresh, _path(work_dir, "checkpoints/top_products"), "update")
     return newest_batch(spark, winners_log, table.last_batch())
 
 
@@ -124,7 +136,7 @@ def file_winners(
     def rank_files(batch: DataFrame, batch_id: int) -> None:
         write(ranking.top_products_per_file(batch, strength, min_average), batch_id)
 
-    run_available(stream.writeStream.foreachBatch(rank_files), _path(work_dir, "checkpoints/file_winners"))
+    run_batches(stream, rank_files, _path(work_dir, "checkpoints/file_winners"))
     return read_batches(spark, out).drop("batch")
 
 
@@ -161,7 +173,7 @@ def daily_category_ratings(spark: SparkSession, landing_dir: str, work_dir: str,
         table.add(daily, batch_id)
         batch.unpersist()
 
-    run_available(counted.writeStream.foreachBatch(route), _path(work_dir, "checkpoints/daily_category_ratings"))
+    run_batches(counted, route, _path(work_dir, "checkpoints/daily_category_ratings"))
     daily = table.current().withColumn("mean_rating", F.col("rating_sum") / F.col("n_reviews"))
     return daily, read_batches(spark, late_out).drop("batch")
 
@@ -178,10 +190,31 @@ def latest_review_versions(spark: SparkSession, landing_dir: str, work_dir: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.add(latest_versions(batch), batch_id)
 
-    run_available(stream.writeStream.foreachBatch(merge), _path(work_dir, "checkpoints/latest_review_versions"))
+    run_batches(stream, merge, _path(work_dir, "checkpoints/latest_review_versions"))
     return table.current()
 
 
+def corrected_reviews(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Each review with every changed rating received within seven days after it, reported once.
+
+    The stream is joined with itself by review id. Watermarks on the received time let Spark drop
+    ratings that can no longer be corrected, so state holds about a week of rows. Repeated rows are
+    dropped before the join. Rows without id or rating, or received over a day late, take no part.
+    """
+
+    def ratings(at: str, rating: str) -> DataFrame:
+        rows = review_row_stream(spark, landing_dir, files_per_batch).where("review_id is not null and star_rating is not null")
+        rows = rows.select("review_id", F.col("ingested_at").alias(at), F.col("star_rating").alias(rating))
+        return rows.withWatermark(at, DISORDER).dropDuplicates()
+
+    old = ratings("rated_at", "old_rating")
+    new = ratings("corrected_at", "new_rating").withColumnRenamed("review_id", "corrected_id")
+    within = (F.col("corrected_at") > F.col("rated_at")) & (F.col("corrected_at") <= F.col("rated_at") + F.expr(f"INTERVAL {CORRECTION_DAYS * 24} HOURS"))
+    pairs = old.join(new, (F.col("review_id") == F.col("corrected_id")) & within & (F.col("old_rating") != F.col("new_rating")))
+    pairs = pairs.select("review_id", "rated_at", "old_rating", "corrected_at", "new_rating")
+    return _append_to_table(pairs, _path(work_dir, "corrected_reviews"), _path(work_dir, "checkpoints/corrected_reviews"))
+
+
 def keyword_votes(
     spark: SparkSession,
     landing_dir: str,
@@ -211,7 +244,7 @@ def keyword_votes(
         saved = batch.sparkSession.read.parquet(f"{terms_log}/batch={batch_id}")
         stats_table.add(kw.corpus_term_stats(saved, key), batch_id)
 
-    run_available(stream.writeStream.foreachBatch(tokenize), _path(work_dir, "checkpoints/keyword_votes"))
+    run_batches(stream, tokenize, _path(work_dir, "checkpoints/keyword_votes"))
     terms = read_batches(spark, terms_log).drop("batch")
     vocabulary = kw.build_vocabulary(stats_table.current(), settings.min_count, settings.min_docs)
     encoded = kw.encode_documents(terms, vocabulary, key)

@@ -9,3 +9,10 @@ DAILY_CATEGORY_RATINGS_SQL = """
       AND timezone('UTC', ingested_at) < CAST(review_date + 3 AS TIMESTAMP)
     GROUP BY product_category, review_date
 """
+
+CORRECTED_REVIEWS_SQL = """
+    SELECT DISTINCT a.review_id, a.ingested_at AS rated_at, a.star_rating AS old_rating,
+           b.ingested_at AS corrected_at, b.star_rating AS new_rating
+    FROM reviews a JOIN reviews b ON a.review_id = b.review_id AND a.star_rating != b.star_rating
+        AND b.ingested_at > a.ingested_at AND b.ingested_at <= a.ingested_at + INTERVAL 168 HOUR
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from revscope.operators.quality import latest_versions
 from revscope.plans import keyword_queries, ranking_sql, review_queries
 from revscope.streaming import jobs, streaming_sql
 from revscope.streaming.changelog import MergedTable, newest_per_key, sum_per_key
-from tests.helpers import assert_matches_sql, assert_same
+from tests.helpers import assert_matches_sql, assert_same, duck
 
 
 def land(df, landing, parts, chunk):
@@ -107,3 +109,30 @@ def test_merged_table_keeps_the_newest_value(spark, scratch):
     for i in range(5):
         table.add(spark.createDataFrame([("a", i)] + [("old", 9)] * (i == 0), "k string, n int"), i)
     assert {r.k: r.n for r in table.current().collect()} == {"a": 4, "old": 9}
+
+
+def test_corrected_reviews_stream(spark, reviews, scratch):
+    # Made-up deliveries of one review: changed at once, after exactly seven days, a microsecond later, and repeated.
+    times = ["2015-03-01 10:00:00", "2015-03-01 10:00:00", "2015-03-08 10:00:00", "2015-03-08 10:00:00.000001", "2015-03-08 10:00:00", "2016-01-01 00:00:00"]
+    made = spark.createDataFrame([("changed", t, r) for t, r in zip(times, [1, 5, 3, 1, 3, 2])], "review_id string, t string, star_rating int")
+    made = made.select("review_id", "star_rating", F.col("t").cast("timestamp").alias("ingested_at"))
+    rows = reviews.unionByName(made, allowMissingColumns=True)
+    rows.write.parquet(f"{scratch}/reviews.parquet/part")
+    chunk = F.when(F.col("ingested_at") < "2015-03-05", 0).when(F.col("ingested_at") < "2015-03-08 10:00:00.000001", 1).when(F.col("ingested_at") < "2015-06-01", 2).otherwise(3)
+    got = two_runs(rows, chunk, scratch, lambda l, w: jobs.corrected_reviews(spark, l, w, 1)).toPandas()
+    want = duck(scratch, streaming_sql.CORRECTED_REVIEWS_SQL.replace("reviews ", f"'{scratch}/reviews.parquet/part/*.parquet' "))
+    assert (want.review_id == "changed").sum() == 3
+    assert_same(got, want)
+
+
+@pytest.mark.parametrize("name", ["ingest_review_files", "product_stats", "top_products", "file_winners", "daily_category_ratings", "latest_review_versions", "corrected_reviews", "keyword_votes"])
+def test_nothing_landed_yet(spark, odd_dir, reviews, scratch, name):
+    tables = [spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("lemma_lexicon", "stop_words")] if name == "keyword_votes" else []
+    landing = f"{scratch}/landing"
+    os.mkdir(landing)
+    got = getattr(jobs, name)(spark, landing, scratch, *tables)
+    for table in got if isinstance(got, tuple) else [got]:
+        assert table.columns and table.count() == 0
+    if name == "product_stats":
+        reviews.write.mode("append").parquet(landing)
+        assert_matches_sql(jobs.product_stats(spark, landing, scratch).select("product_parent", "product_category", "product_title", "n_ratings", "rating_sum", "avg_rating"), odd_dir, ranking_sql.PRODUCT_RATING_STATS_SQL)
