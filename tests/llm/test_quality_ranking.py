@@ -31,3 +31,18 @@ def test_odd_texts_and_missing_labels(spark):
     model = quality_ranking.train_quality_model(docs, none)
     assert quality_ranking.keep_good_documents(docs, model).count() == len(texts)
     assert quality_ranking.keep_good_documents(docs.limit(0), model).columns == docs.columns
+
+
+def test_every_labelled_document_counts(spark):
+    rows = spark.range(40_000).selectExpr("id", "substring(sha2(cast(id as string), 512), 1, cast(20 + id % 100 as int)) as text")
+    marks = rows.selectExpr("id", "int(length(text) + hash(id) % 60 > 70) as quality")
+    model = quality_ranking.train_quality_model(rows, marks, "id")
+    below = quality_ranking.score_quality(rows, model).where("score < 0.5").count()
+    # As many documents lie below the cut as are marked bad, up to equal texts at the cut.
+    assert abs(below - marks.where("quality = 0").count()) < 10
+
+
+def test_a_rare_class_meets_all_others(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id = 7, '||| ### |||', concat('plain words ', id % 50)) as text", "int(id != 7) as quality")
+    model = quality_ranking.train_quality_model(rows, rows, "id")
+    assert [r.doc.id for r in quality_ranking.score_quality(rows, model).where("score < 0.5").collect()] == [7]
