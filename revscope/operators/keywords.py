@@ -108,13 +108,21 @@ def term_occurrences(terms: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def corpus_term_stats(terms: DataFrame, key: Sequence[str], corpus: Sequence[str] = ()) -> DataFrame:
-    """Per corpus and term: total occurrences and number of documents containing it."""
-    return (
-        term_occurrences(terms, key)
-        .groupBy(*corpus, "term")
-        .agg(F.sum("n").cast("long").alias("term_count"), F.count("*").alias("doc_count"))
-    )
+def count_items(docs: DataFrame, items: str, name: str, corpus: Sequence[str] = ()) -> DataFrame:
+    """Per corpus and element ``name`` of the array ``items``: occurrences ``n``, and ``n_docs``, the rows that contain it.
+
+    Each row lists its elements and then each distinct one again, so nothing has to be grouped by document
+    and only the counts of each task shuffle.
+    """
+    listed = F.posexplode(F.concat(items, F.array_distinct(items))).alias("_pos", name)
+    rows = docs.select(*corpus, F.size(items).alias("_size"), listed)
+    first = F.col("_pos") < F.col("_size")
+    return rows.groupBy(*corpus, name).agg(F.count(F.when(first, 1)).alias("n"), F.count(F.when(~first, 1)).alias("n_docs"))
+
+
+def corpus_term_stats(terms: DataFrame, corpus: Sequence[str] = ()) -> DataFrame:
+    """Per corpus and term: total occurrences and number of documents containing it; ``terms`` has a row per document."""
+    return count_items(terms, "terms", "term", corpus).withColumnsRenamed({"n": "term_count", "n_docs": "doc_count"})
 
 
 def build_vocabulary(
@@ -145,6 +153,8 @@ def encode_documents(
     ids = vocabulary.select(*corpus, "term", "term_id")
     exploded = terms.select(*key, *carry, F.posexplode_outer("terms").alias("pos", "term"))
     matched = exploded.join(ids, [*corpus, "term"], "left")
+    # Other terms are discarded before the grouping, except one row per document so that none vanishes.
+    matched = matched.where(F.col("term_id").isNotNull() | F.col("pos").isNull() | (F.col("pos") == 0))
     grouped = matched.groupBy(*key).agg(
         *[F.first(c).alias(c) for c in carry],
         F.array_sort(F.collect_list(F.when(F.col("term_id").isNotNull(), F.struct("pos", "term_id")))).alias("_ids"),
@@ -290,7 +300,7 @@ def plan_from_terms(
     """Count terms, build the vocabulary and encode documents from per-document terms."""
     key = list(key)
     corpus = list(corpus)
-    stats = corpus_term_stats(terms, key, corpus)
+    stats = corpus_term_stats(terms, corpus)
     vocabulary = build_vocabulary(stats, settings.min_count, settings.min_docs, corpus)
     encoded = encode_documents(terms, vocabulary, key, carry, corpus)
     return KeywordRun(terms, stats, vocabulary, encoded, document_counts(terms, corpus), key, corpus, settings)

@@ -95,7 +95,7 @@ def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total occurrences and number of review lines of every term, before pruning."""
-    return kw.corpus_term_stats(line_terms(spark, data_dir), LINE_KEY)
+    return kw.corpus_term_stats(line_terms(spark, data_dir))
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
@@ -346,7 +346,7 @@ def vocabulary_threshold_search(spark: SparkSession, data_dir: str, target: int
     (or 1 when there are at most ``target`` terms), found with a bounded top-k
     instead of trying thresholds one by one.
     """
-    stats = materialize(kw.corpus_term_stats(line_terms(spark, data_dir), LINE_KEY))
+    stats = materialize(kw.corpus_term_stats(line_terms(spark, data_dir)))
     caps = stats.select(F.least(F.col("term_count"), F.col("doc_count") * 10).alias("cap"))
     kth = caps.orderBy(F.col("cap").desc()).limit(target + 1)
     min_count = kth.select(

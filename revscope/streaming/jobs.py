@@ -242,7 +242,7 @@ def keyword_votes(
         terms = kw.document_terms(docs, key, lexicon, stop_words, carry=["review_id"])
         write_terms(terms, batch_id)
         saved = batch.sparkSession.read.parquet(f"{terms_log}/batch={batch_id}")
-        stats_table.add(kw.corpus_term_stats(saved, key), batch_id)
+        stats_table.add(kw.corpus_term_stats(saved), batch_id)
 
     run_batches(stream, tokenize, _path(work_dir, "checkpoints/keyword_votes"))
     terms = read_batches(spark, terms_log).drop("batch")

@@ -216,3 +216,10 @@ def test_a_phrase_is_as_strong_as_its_weakest_split(spark):
     assert abs(score["battery life"] - 2 * 270 * (math.log(3) - 2 / 3 * math.log(2))) < 1e-6
     assert score["battery life case"] == 0 or score["battery life case"] < score["battery life"]
     assert {r.phrase: r.n_docs for r in got}["battery life"] == 90 and max(r.weight for r in got) == 1
+
+
+def test_term_statistics_shuffle_only_counts(spark):
+    docs = [("x", ["a", "b", "a"]), ("x", ["a"]), ("y", ["a", "a"]), ("y", [])]
+    stats = kw.corpus_term_stats(spark.createDataFrame(docs, "label string, terms array<string>"), ["label"])
+    assert sorted(map(tuple, stats.collect())) == [("x", "a", 3, 2), ("x", "b", 1, 1), ("y", "a", 2, 1)]
+    assert stats._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2
