@@ -3,8 +3,8 @@
 A run of two or three terms is split into a beginning and an end. The log-likelihood
 ratio compares how often the two meet with how often they would if they were
 independent; a phrase is as strong as its weakest split. All counts come from one
-grouping of short rows, made from each document's terms without a shuffle of their own
-and combined within each task, so common words cost no more than rare ones.
+grouping of short rows, made from each document's terms and combined within each task,
+so common words cost no more than rare ones and no task holds the phrases of each document.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revscope.operators.keywords import count_items
 from revscope.session import materialize
 
 LENGTHS = (2, 3)
@@ -31,26 +32,29 @@ def _known_terms(terms: DataFrame, vocabulary: DataFrame, key: Sequence[str]) ->
     return grouped.select(*key, F.transform("terms", lambda t: t["known"]).alias("terms"))
 
 
-def _run_parts(known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For every run of each length: its whole text, and each beginning and end, where all terms are known."""
+def _run_parts(known: DataFrame) -> DataFrame:
+    """For each document, an array with every run's whole text, beginnings and ends, where all terms are known.
+
+    Each text follows the run's length and the kind of part, as in ``2 whole good book``.
+    """
     longest = max(LENGTHS)
-    # The terms that follow stand next to each term, so no row holds a whole document.
-    shifted = [F.slice("terms", i + 1, F.greatest(F.size("terms"), F.lit(1))).alias(f"t{i}") for i in range(longest)]
-    left = F.transform("terms", lambda _, i: F.size("terms") - i).alias("left")
-    rows = known.select(*key, F.inline(F.arrays_zip(*shifted, left)))
+    # The terms that follow stand next to each term; beyond the end they are null, as unknown terms are.
+    following = F.arrays_zip(*[F.slice("terms", i + 1, F.greatest(F.size("terms"), F.lit(1))).alias(f"t{i}") for i in range(longest)])
+    place = lambda i: F.size("terms") - i
 
-    def text(first: int, end: int) -> Column:
-        return F.concat(*[x for i in range(first, end) for x in (F.lit(" "), F.col(f"t{i}"))][1:])
+    def part(n: int, kind: str, first: int, end: int) -> Column:
+        def text(run: Column, i: Column) -> Column:
+            words = F.concat(F.lit(f"{n} {kind}"), *[x for j in range(first, end) for x in (F.lit(" "), run[f"t{j}"])])
+            return F.when(place(i) >= n, words)
 
-    def part(n: int, kind: str, words: Column) -> Column:
-        return F.struct(F.lit(n).alias("n_terms"), F.lit(kind).alias("part"), F.when(F.col("left") >= n, words).alias("phrase"))
+        return F.array_compact(F.transform(following, text))
 
     parts = []
     for n in LENGTHS:
-        parts.append(part(n, "whole", text(0, n)))
+        parts.append(part(n, "whole", 0, n))
         for cut in range(1, n):
-            parts += [part(n, "beginning", text(0, cut)), part(n, "end", text(cut, n))]
-    return rows.select(*key, F.inline(F.array(*parts))).where("phrase is not null")
+            parts += [part(n, "beginning", 0, cut), part(n, "end", cut, n)]
+    return known.select(F.concat(*parts).alias("parts"))
 
 
 def _log_likelihood(both: Column, beginning: Column, end: Column, total: Column) -> Column:
@@ -73,10 +77,9 @@ def keyword_phrases(terms: DataFrame, vocabulary: DataFrame, key: Sequence[str],
     score and weight (its documents over the most of any phrase returned). A phrase needs ``min_docs``
     documents and a score of ``min_score``. Runs may overlap.
     """
-    parts = _run_parts(_known_terms(terms, vocabulary, key), key)
-    in_doc = parts.groupBy(*key, "n_terms", "part", "phrase").agg(F.count("*").alias("n"))
-    counts = in_doc.groupBy("n_terms", "part", "phrase").agg(F.sum("n").alias("n"), F.count("*").alias("n_docs"))
-    counts = materialize(counts)
+    counts = count_items(_run_parts(_known_terms(terms, vocabulary, key)), "parts", "text")
+    fields = F.split("text", " ", 3)
+    counts = materialize(counts.select(fields[0].cast("int").alias("n_terms"), fields[1].alias("part"), fields[2].alias("phrase"), "n", "n_docs"))
 
     size = F.size("terms")
     runs = terms.select(F.inline(F.array(*[F.struct(F.lit(n).alias("n_terms"), F.greatest(size - n + 1, F.lit(0)).alias("n")) for n in LENGTHS])))

@@ -223,3 +223,12 @@ def test_term_statistics_shuffle_only_counts(spark):
     stats = kw.corpus_term_stats(spark.createDataFrame(docs, "label string, terms array<string>"), ["label"])
     assert sorted(map(tuple, stats.collect())) == [("x", "a", 3, 2), ("x", "b", 1, 1), ("y", "a", 2, 1)]
     assert stats._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2
+
+
+def test_phrase_counts_are_not_grouped_by_document(spark):
+    known = spark.createDataFrame([(["a", "b", "a", "b"],), (["a", None, "b"],), (["a", "b"],), ([],)], "terms array<string>")
+    counts = kw.count_items(phrases._run_parts(known), "parts", "text")
+    assert {r.text: (r.n, r.n_docs) for r in counts.where("text like '% whole %'").collect()} == {
+        "2 whole a b": (3, 2), "2 whole b a": (1, 1), "3 whole a b a": (1, 1), "3 whole b a b": (1, 1),
+    }
+    assert counts._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2
