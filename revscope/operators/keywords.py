@@ -191,12 +191,18 @@ def with_document_count(df: DataFrame, n_docs: DataFrame | Column, corpus: Seque
 
 def id_occurrences(encoded: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per document with ids and distinct id: ``n``, ``first_pos`` and the document's ``doc_length``."""
-    exploded = encoded.where(F.size("term_ids") > 0).select(
-        *key, F.size("term_ids").cast("long").alias("doc_length"), F.posexplode("term_ids").alias("pos", "term_id")
-    )
-    return exploded.groupBy(*key, "doc_length", "term_id").agg(
-        F.count("*").alias("n"), F.min("pos").cast("int").alias("first_pos")
-    )
+    length = F.size("term_ids").cast("long").alias("doc_length")
+    placed = F.array_sort(F.transform("term_ids", lambda i, pos: F.struct(i.alias("term_id"), pos.alias("pos"))))
+    docs = encoded.where(F.size("term_ids") > 0).select(*key, length, placed.alias("_ids"))
+    # Equal ids stand together, by place. Counting them within the row keeps memory small however many documents a task has.
+    new = lambda i: (i == 0) | (F.get("_ids", i)["term_id"] != F.get("_ids", i - 1)["term_id"])
+    docs = docs.withColumn("_starts", F.filter(F.sequence(F.lit(0), F.size("_ids") - 1), new))
+
+    def counted(start: Column, i: Column) -> Column:
+        found, end = F.get("_ids", start), F.coalesce(F.get("_starts", i + 1), F.size("_ids"))
+        return F.struct(found["term_id"].alias("term_id"), (end - start).cast("long").alias("n"), found["pos"].alias("first_pos"))
+
+    return docs.select(*key, "doc_length", F.inline(F.transform("_starts", counted)))
 
 
 def inverse_document_frequency(vocabulary: DataFrame, n_docs: DataFrame | Column, corpus: Sequence[str] = ()) -> DataFrame:

@@ -232,3 +232,10 @@ def test_phrase_counts_are_not_grouped_by_document(spark):
         "2 whole a b": (3, 2), "2 whole b a": (1, 1), "3 whole a b a": (1, 1), "3 whole b a b": (1, 1),
     }
     assert counts._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2
+
+
+def test_ids_are_counted_within_their_row(spark):
+    encoded = spark.createDataFrame([(1, [7, 3, 7, 7]), (2, []), (3, [5])], "id int, term_ids array<bigint>")
+    found = kw.id_occurrences(encoded, ["id"])
+    assert sorted(map(tuple, found.collect())) == [(1, 4, 3, 1, 1), (1, 4, 7, 3, 0), (3, 1, 5, 1, 0)]
+    assert "Aggregate" not in found._jdf.queryExecution().sparkPlan().toString()
