@@ -28,10 +28,11 @@ SPLIT_PATTERN = r"""[ \t\n,;:@#$%&?!*()\[\]{}<>"“”‘’«»]+|--|\.{2,}"""
 TRIM_PATTERN = r"^'+|(n't|'s|'m|'d|'ll|'re|'ve)?[.']*$"
 
 # The same trimming applied to every space-separated piece of a whole text at once.
-_PIECE_TRIM_PATTERN = r"(?<=^| )'+|(n't|'s|'m|'d|'ll|'re|'ve)?[.']*(?= |\z)"
+# It matches only where there is something to trim, so that most words are passed over at once.
+_PIECE_TRIM_PATTERN = r"(?<=^| )'+|(?:n't|'s|'m|'d|'ll|'re|'ve)[.']*(?= |\z)|[.']+(?= |\z)"
 
 # A whole space-separated piece made of one or more Unicode letters and nothing else.
-_LETTER_PIECE_PATTERN = r"(?<=^| )\p{L}+(?= |\z)"
+_LETTER_PIECE_PATTERN = r"(?<=^| )\p{L}++(?= |\z)"
 
 
 def fold_case(text: Column) -> Column:
