@@ -44,6 +44,15 @@ def test_capital_letters_with_combining_accents(library, encoder):
                 assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_ordinary_words_go_straight_to_the_model(library):
+    own = token_files.LibraryEncoder(corpus_jobs.read_vocabulary())
+    own.encode(", !!! $%")
+    # Without the library's slow whole encoding, which other words need.
+    own.tokenizer = None
+    text = "Word, naïve!!! déjà, größte$% lætið"
+    assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_encoding_job_over_odd_rows(spark, odd_dir, library):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     got = corpus_jobs.encoded_documents(spark, odd_dir).collect()
