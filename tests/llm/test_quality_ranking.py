@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -46,3 +48,21 @@ def test_a_rare_class_meets_all_others(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id = 7, '||| ### |||', concat('plain words ', id % 50)) as text", "int(id != 7) as quality")
     model = quality_ranking.train_quality_model(rows, rows, "id")
     assert [r.doc.id for r in quality_ranking.score_quality(rows, model).where("score < 0.5").collect()] == [7]
+
+
+def test_texts_are_measured_before_the_join_with_labels(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(quality_ranking, "materialize", lambda df: saved.append(df) or df)
+    docs = spark.createDataFrame([(1, "a b"), (2, "|| ##"), (None, "c")], "doc_id int, text string")
+    quality_ranking.train_quality_model(docs, spark.createDataFrame([(1, 1), (2, 0), (None, 1)], "doc_id int, quality int"))
+    plan = saved[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Join") < plan.index("MapInArrow")
+
+
+def test_measuring_many_texts_takes_little_memory():
+    text = pa.array(["Some plain words, 12 of them. " * 40] * 7000)
+    tracemalloc.start()
+    quality_ranking.measures(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20
