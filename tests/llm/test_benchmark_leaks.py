@@ -110,3 +110,13 @@ def test_job_over_odd_rows(spark, odd_dir):
             assert row.items_sha256 == hashlib.sha256(",".join(ids).encode()).hexdigest()
             checked += 1
     assert checked > 100
+
+
+def test_searching_many_texts_takes_little_memory():
+    tests = benchmark_leaks.ItemSuffixes(["1"], ["one two three four five six seven eight nine ten eleven"], 10)
+    text = pa.array(["some plain words of a text that holds nothing " * 20] * 18_000)
+    tracemalloc.start()
+    assert sum(n for n, *_ in benchmark_leaks.matches_in(text, tests)) == len(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20

@@ -114,3 +114,10 @@ def test_texts_under_one_id_link_as_one_document(spark):
     rows = [(5, one), (5, other), (5, one), (2, one + " end"), (9, other + " end"), (7, "alone")]
     got = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.component_id) for r in got) == [(2, 2), (5, 2), (5, 2), (5, 2), (7, 7), (9, 2)]
+
+
+def test_dropping_saves_texts_where_they_are_read(spark, monkeypatch):
+    saved, save = [], near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", lambda df: saved.append(df) or save(df))
+    near_duplicates.drop_near_duplicates(spark.createDataFrame([(1, "a b c d"), (2, "a b c d")], "doc_id int, text string"))
+    assert "Repartition" not in saved[0]._jdf.queryExecution().optimizedPlan().toString()
