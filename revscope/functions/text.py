@@ -27,12 +27,15 @@ SPLIT_PATTERN = r"""[ \t\n,;:@#$%&?!*()\[\]{}<>"“”‘’«»]+|--|\.{2,}"""
 # Leading apostrophes, or a trailing contraction suffix with any trailing periods and apostrophes.
 TRIM_PATTERN = r"^'+|(n't|'s|'m|'d|'ll|'re|'ve)?[.']*$"
 
+# The patterns that run over whole texts first rule out most places by a single character, which is several times faster.
+_SEPARATORS_PATTERN = rf"(?![a-z])(?:{SPLIT_PATTERN})"
+
 # The same trimming applied to every space-separated piece of a whole text at once.
 # It matches only where there is something to trim, so that most words are passed over at once.
-_PIECE_TRIM_PATTERN = r"(?<=^| )'+|(?:n't|'s|'m|'d|'ll|'re|'ve)[.']*(?= |\z)|[.']+(?= |\z)"
+_PIECE_TRIM_PATTERN = r"(?=[n'.])(?:(?<=^| )'+|(?:n't|'s|'m|'d|'ll|'re|'ve)[.']*(?= |\z)|[.']+(?= |\z))"
 
 # A whole space-separated piece made of one or more Unicode letters and nothing else.
-_LETTER_PIECE_PATTERN = r"(?<=^| )\p{L}++(?= |\z)"
+_LETTER_PIECE_PATTERN = r"(?<![^ ])\p{L}++(?![^ ])"
 
 
 def fold_case(text: Column) -> Column:
@@ -47,6 +50,6 @@ def tokenize(text: Column) -> Column:
     (separators to single spaces, trimming of every piece, extraction of the
     all-letter pieces), with no per-token lambda.
     """
-    spaced = F.regexp_replace(fold_case(F.coalesce(text, F.lit(""))), SPLIT_PATTERN, " ")
+    spaced = F.regexp_replace(fold_case(F.coalesce(text, F.lit(""))), _SEPARATORS_PATTERN, " ")
     trimmed = F.regexp_replace(spaced, _PIECE_TRIM_PATTERN, "")
     return F.regexp_extract_all(trimmed, F.lit(_LETTER_PIECE_PATTERN), 0)

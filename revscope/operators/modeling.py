@@ -10,7 +10,7 @@ expected absolute error.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.text import tokenize
 from revscope.operators.quality import latest_versions
+from revscope.session import materialize
 
 # Width of the hashed term-frequency vector.
 HASHED_FEATURES = 1 << 16
@@ -44,18 +45,18 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def fit_rating_model(training: DataFrame, max_iter: int = 60, reg_param: float = 0.01) -> PipelineModel:
-    """Fit hashed TF-IDF features and a multinomial logistic regression on ``star_rating``."""
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=HASHED_FEATURES),
-            IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(
-                featuresCol="features", labelCol="label", family="multinomial", maxIter=max_iter, regParam=reg_param
-            ),
-        ]
+    """Fit hashed TF-IDF features and a multinomial logistic regression on ``star_rating``.
+
+    The hashed words are saved once, as fitting reads them several times.
+    """
+    hashing = HashingTF(inputCol="words", outputCol="tf", numFeatures=HASHED_FEATURES)
+    labelled = text_features(training).withColumn("label", (F.col("star_rating") - 1).cast("double"))
+    hashed = materialize(hashing.transform(labelled).select("label", "tf"))
+    weights = IDF(inputCol="tf", outputCol="features").fit(hashed)
+    classifier = LogisticRegression(
+        featuresCol="features", labelCol="label", family="multinomial", maxIter=max_iter, regParam=reg_param
     )
-    data = text_features(training).withColumn("label", (F.col("star_rating") - 1).cast("double"))
-    return pipeline.fit(data)
+    return PipelineModel([hashing, weights, classifier.fit(weights.transform(hashed).select("label", "features"))])
 
 
 def median_rating(probability) -> F.Column:

@@ -128,3 +128,16 @@ def test_prior_fit_recovers_a_known_strength(spark):
     df = spark.createDataFrame(pdf).withColumn("review_date", F.to_date("review_date"))
     fit = estimates.fit_prior_strength(df).where("product_category IS NULL").first()
     assert math.isclose(fit.fitted_strength, 4.0, rel_tol=0.35)
+
+
+def test_fitting_reads_the_reviews_once(spark, sf001_dir):
+    reviews = modeling.labelled_reviews(spark.read.parquet(f"{sf001_dir}/reviews.parquet")).select("review_headline", "review_body", "star_rating")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    modeling.fit_rating_model(reviews.mapInArrow(count_rows, reviews.schema), max_iter=2)
+    assert n_read.value == reviews.count()
