@@ -46,6 +46,9 @@ DEFAULT_TERMS_PER_DOC = 10
 DEFAULT_TOP_KEYWORDS = 500
 # Shortest term kept, in characters.
 MIN_TERM_LENGTH = 3
+# Bytes of text, and terms, that a task takes on average at most: what it sorts then fits in memory.
+TASK_TEXT_BYTES = 32 << 20
+TASK_TERMS = 4 << 20
 # Scores are compared at this many decimals, so rounding noise cannot reorder equal scores.
 SCORE_DECIMALS = 9
 
@@ -60,13 +63,21 @@ class KeywordSettings:
     top_keywords: int = DEFAULT_TOP_KEYWORDS
 
 
+def deal_out(docs: DataFrame, key: Sequence[str], size: Column, task_size: int) -> DataFrame:
+    """Spread whole documents by their key, over more partitions than usual if their total ``size`` needs them."""
+    n = (docs.select(F.sum(size)).first()[0] or 0) // task_size
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.repartition(n, *key) if n > usual else docs.repartition(*key)
+
+
 def document_tokens(docs: DataFrame, key: Sequence[str], body: str = "review_body", carry: Sequence[str] = ()) -> DataFrame:
     """One row per document with its word tokens in order.
 
     Documents are dealt out by their key first. That spreads the work evenly however the input is
     split, and later steps that group by document need no further shuffle.
     """
-    return docs.select(*key, *carry, body).repartition(*key).select(*key, *carry, tokenize(F.col(body)).alias("tokens"))
+    dealt = deal_out(docs.select(*key, *carry, body), key, F.octet_length(body), TASK_TEXT_BYTES)
+    return dealt.select(*key, *carry, tokenize(F.col(body)).alias("tokens"))
 
 
 def document_terms(
@@ -151,7 +162,8 @@ def encode_documents(
     decimal numbers joined by single spaces.
     """
     ids = vocabulary.select(*corpus, "term", "term_id")
-    exploded = terms.select(*key, *carry, F.posexplode_outer("terms").alias("pos", "term"))
+    dealt = deal_out(terms.select(*key, *carry, "terms"), key, F.size("terms"), TASK_TERMS)
+    exploded = dealt.select(*key, *carry, F.posexplode_outer("terms").alias("pos", "term"))
     matched = exploded.join(ids, [*corpus, "term"], "left")
     # Other terms are discarded before the grouping, except one row per document so that none vanishes.
     matched = matched.where(F.col("term_id").isNotNull() | F.col("pos").isNull() | (F.col("pos") == 0))

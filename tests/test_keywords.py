@@ -239,3 +239,10 @@ def test_ids_are_counted_within_their_row(spark):
     found = kw.id_occurrences(encoded, ["id"])
     assert sorted(map(tuple, found.collect())) == [(1, 4, 3, 1, 1), (1, 4, 7, 3, 0), (3, 1, 5, 1, 0)]
     assert "Aggregate" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_large_corpora_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(kw, "TASK_TEXT_BYTES", 10)
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("ten letters").alias("review_body"))
+    tokens = kw.document_tokens(docs, ["doc_id"])
+    assert tokens.rdd.getNumPartitions() == 110 and tokens.count() == 100
