@@ -121,3 +121,20 @@ def test_dropping_saves_texts_where_they_are_read(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "materialize", lambda df: saved.append(df) or save(df))
     near_duplicates.drop_near_duplicates(spark.createDataFrame([(1, "a b c d"), (2, "a b c d")], "doc_id int, text string"))
     assert "Repartition" not in saved[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_texts_of_small_clusters_are_not_saved(spark, monkeypatch):
+    saved = []
+    save = near_duplicates.materialize
+
+    def counted(df):
+        result = save(df)
+        saved.append(result.count() if "text" in result.columns else 0)
+        return result
+
+    monkeypatch.setattr(near_duplicates, "materialize", counted)
+    words = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, words), (2, words + " more"), (3, "nothing like the others at all")], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_components(docs)
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (2, 1), (3, 3)]
+    assert saved and sum(saved) == 0
