@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pyarrow as pa
@@ -138,3 +139,38 @@ def test_texts_of_small_clusters_are_not_saved(spark, monkeypatch):
     found = near_duplicates.near_duplicate_components(docs)
     assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (2, 1), (3, 3)]
     assert saved and sum(saved) == 0
+
+
+def shuffled_bytes(spark):
+    """Size of each shuffle file that is on disk now."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = [os.path.join(top, name) for folder in folders for top, _, names in os.walk(folder.getPath()) for name in names]
+    return {name: os.path.getsize(name) for name in files if name.endswith(".data")}
+
+
+def test_only_texts_of_likely_copies_are_shuffled(spark):
+    # Random words made up for the test, which hardly compress.
+    rng = random.Random(8)
+    texts = [" ".join(f"{rng.getrandbits(64):x}" for _ in range(3000)) for _ in range(100)]
+    docs = spark.createDataFrame([*enumerate(texts), (100, texts[7] + " end")], "doc_id long, text string")
+    before = shuffled_bytes(spark)
+    # No table is small enough here to be sent to all tasks for that reason alone.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = near_duplicates.drop_near_duplicates(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    new = sum(size for name, size in shuffled_bytes(spark).items() if name not in before)
+    assert sorted(r.doc_id for r in got) == list(range(100))
+    assert 0 < new < 0.5 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("bitmaps", [1, 512])
+def test_rough_join_misses_no_id(spark, monkeypatch, bitmaps):
+    monkeypatch.setattr(near_duplicates, "ID_BITMAPS", bitmaps)
+    rows = spark.range(-20000, 20000).withColumnRenamed("id", "doc_id")
+    ids = rows.where("doc_id % 10 = 0")
+    found = near_duplicates._rough_join(rows, "doc_id", ids, "left_semi")
+    assert found.join(ids, "doc_id", "left_semi").count() == 4000
+    assert found.count() < (10000 if bitmaps == 1 else 4100)
+    assert near_duplicates._rough_join(rows, "doc_id", ids, "left_anti").count() == 40000 - found.count()
